@@ -29,8 +29,8 @@ _FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 def parse_object(text: Column) -> Column:
     """The payload as a variant when it is one JSON object, else SQL NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START) & parsed.isNotNull(), parsed)
+    # Text that parses and starts with a brace is an object; a failed parse is NULL already.
+    return F.when(text.rlike(_OBJECT_START), F.try_parse_json(text))
 
 
 def field(doc: Column, key: str) -> Column:
