@@ -19,6 +19,39 @@ from sensorflow.sources.tables import LANDING_POSTS, SOURCE_REGISTRY, read_table
 
 RETRY_WINDOW_MS = 60_000
 
+# Reference SQL of unregistered_source_posts, for checking it on a SQL engine.
+UNREGISTERED_SOURCE_POSTS_SQL = """
+SELECT source_name, count(*) AS posts, min(received_at) AS first_received, max(received_at) AS last_received
+FROM landing_posts
+WHERE source_name NOT IN (SELECT source_name FROM source_registry)
+GROUP BY source_name
+"""
+
+# Reference SQL of collector_volume_by_source_hour (UTC session time zone).
+COLLECTOR_VOLUME_BY_SOURCE_HOUR_SQL = """
+SELECT source_name, date_trunc('hour', received_at) AS hour_start,
+       count(*) AS posts,
+       count(*) - count(body) AS null_bodies,
+       coalesce(sum(strlen(body)), 0) AS body_bytes,
+       count(DISTINCT body) AS distinct_bodies
+FROM landing_posts
+GROUP BY 1, 2
+"""
+
+# Reference SQL of retried_posts: every earlier copy within the window, then the earliest.
+RETRIED_POSTS_SQL = """
+WITH p AS (SELECT post_id, source_name, body, epoch_us(received_at) AS us
+           FROM landing_posts WHERE body IS NOT NULL),
+     c AS (SELECT a.post_id, a.us, b.post_id AS cand, b.us AS cus
+           FROM p a JOIN p b
+             ON a.source_name = b.source_name AND a.body = b.body AND a.post_id <> b.post_id
+            AND (b.us < a.us OR (b.us = a.us AND b.post_id < a.post_id))
+            AND a.us - b.us <= 60000000)
+SELECT post_id, arg_min(cand, cus * 1000000000 + cand) AS first_post_id, (us - min(cus)) // 1000 AS gap_ms
+FROM c
+GROUP BY post_id, us
+"""
+
 
 def expanded_posts(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Every post expanded and routed, one row per post."""

@@ -22,6 +22,35 @@ OFFSET_BLOCK = 1 << 16
 ALLOWED_DISORDER_MS = 5_000
 
 
+# Reference SQL of topic_partition_summary, for checking it on a SQL engine.
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic, topic_partition,
+       count(*) AS table_rows,
+       count(DISTINCT record_offset) AS records,
+       count(*) - count(DISTINCT record_offset) AS repeated_rows,
+       min(record_offset) AS min_offset,
+       max(record_offset) AS max_offset,
+       min(broker_ts) AS first_arrival,
+       max(broker_ts) AS last_arrival,
+       count(DISTINCT CASE WHEN payload IS NULL THEN record_offset END) AS null_payloads,
+       count(DISTINCT CASE WHEN msg_key IS NOT NULL THEN record_offset END) AS keyed
+FROM topic_log
+GROUP BY topic, topic_partition
+"""
+
+# Reference SQL of offset_gaps.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, topic_partition, record_offset FROM topic_log),
+     p AS (SELECT topic, topic_partition, record_offset,
+                  lag(record_offset) OVER (PARTITION BY topic, topic_partition ORDER BY record_offset) AS prev
+           FROM o)
+SELECT topic, topic_partition, prev + 1 AS gap_start, record_offset - 1 AS gap_end,
+       record_offset - prev - 1 AS missing
+FROM p
+WHERE record_offset - prev > 1
+"""
+
+
 def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: rows, records, offset and arrival ranges, repeats, null payloads, keyed records."""
     raw = read_table(spark, folder, TOPIC_LOG)
