@@ -252,3 +252,91 @@ def current_state(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
         "e.updated_at",
         F.col("e.change_seq").alias("last_change_seq"),
     )
+
+
+# Stored gateway state for incremental merges: each gateway's last event and
+# the last truncate, so merging new changes is a per-key reduction.
+_EVENT_COLS = ["position", "kind", "change_seq", *[c for c in IMAGE_COLUMNS if c != "gateway_id"]]
+
+
+def last_events(snapshot: DataFrame | None, change_log: DataFrame | None) -> DataFrame:
+    """Each gateway's last event (version or delete) and the last truncate, from a snapshot and/or changes."""
+    parts = []
+    if snapshot is not None:
+        parts.append(
+            snapshot.select(
+                "gateway_id",
+                F.lit(SNAPSHOT_POSITION).cast("bigint").alias("position"),
+                F.lit("set").alias("kind"),
+                F.lit(None).cast("bigint").alias("change_seq"),
+                *[F.col(c) for c in IMAGE_COLUMNS if c != "gateway_id"],
+            )
+        )
+    if change_log is not None:
+        changes = valid_changes(change_log)
+        sets = _set_events(snapshot.limit(0) if snapshot is not None else _empty_snapshot(change_log), changes)
+        parts.append(sets.select("gateway_id", "position", F.lit("set").alias("kind"), "change_seq",
+                                 *[c for c in IMAGE_COLUMNS if c != "gateway_id"]))
+        dels = _deletes(changes)
+        parts.append(dels.select("gateway_id", "position", F.lit("delete").alias("kind"),
+                                 F.col("position").alias("change_seq"),
+                                 *[F.lit(None).cast(t).alias(c) for c, t in _IMAGE_TYPES]))
+        truncs = changes.where(F.col("op") == "t").select(
+            F.lit(None).cast("bigint").alias("gateway_id"), F.col("change_seq").alias("position"),
+            F.lit("truncate").alias("kind"), F.col("change_seq"),
+            *[F.lit(None).cast(t).alias(c) for c, t in _IMAGE_TYPES])
+        parts.append(truncs)
+    events = parts[0]
+    for p in parts[1:]:
+        events = events.unionByName(p)
+    return _reduce_events(events)
+
+
+_IMAGE_TYPES = [("site_code", "string"), ("status", "string"), ("level", "double"), ("firmware", "string"),
+                ("note", "string"), ("updated_at", "timestamp")]
+
+
+def _empty_snapshot(like: DataFrame) -> DataFrame:
+    schema = "gateway_id bigint, site_code string, status string, level double, firmware string, note string, updated_at timestamp"
+    return like.sparkSession.createDataFrame([], schema)
+
+
+def _reduce_events(events: DataFrame) -> DataFrame:
+    """Keep the latest event per gateway, and the latest truncate (gateway_id NULL)."""
+    best = events.groupBy("gateway_id").agg(F.max_by(F.struct(*_EVENT_COLS), F.col("position")).alias("e"))
+    return best.select("gateway_id", "e.*")
+
+
+def merge_events(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge stored last events with new ones; idempotent, and order of arrival does not matter."""
+    return _reduce_events(previous.unionByName(new))
+
+
+def state_table(events: DataFrame) -> DataFrame:
+    """The gateway table from stored last events: versions newer than the last truncate."""
+    last_trunc = events.where(F.col("kind") == "truncate").agg(F.max("position")).first()[0]
+    rows = events.where(F.col("kind") == "set")
+    if last_trunc is not None:
+        rows = rows.where(F.col("position") > F.lit(last_trunc))
+    return rows.select(
+        "gateway_id", "site_code", "status", "level", "firmware", "note", "updated_at",
+        F.col("change_seq").alias("last_change_seq"),
+    )
+
+
+def latest_state_version(state_dir: str, before_batch: int | None) -> str:
+    """Folder of the newest stored state version, below ``before_batch`` when given."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name[1:])
+            if before_batch is None or n < before_batch:
+                versions.append(n)
+    return f"{state_dir}/v{max(versions)}"
