@@ -47,7 +47,7 @@ WITH p AS (SELECT post_id, source_name, body, epoch_us(received_at) AS us
              ON a.source_name = b.source_name AND a.body = b.body AND a.post_id <> b.post_id
             AND (b.us < a.us OR (b.us = a.us AND b.post_id < a.post_id))
             AND a.us - b.us <= 60000000)
-SELECT post_id, arg_min(cand, cus * 1000000000 + cand) AS first_post_id, (us - min(cus)) // 1000 AS gap_ms
+SELECT post_id, arg_min(cand, CAST(cus AS HUGEINT) * 1000000000 + cand) AS first_post_id, (us - min(cus)) // 1000 AS gap_ms
 FROM c
 GROUP BY post_id, us
 """
