@@ -228,30 +228,12 @@ def state_history(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
 def current_state(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
     """The gateway table after applying every valid change to the snapshot.
 
-    Each gateway's last event (version or delete) decides: a version stays
-    unless a truncate follows it.  ``last_change_seq`` is NULL for a row
-    unchanged since the snapshot.
+    Each gateway keeps its last event (a version or a delete), a per-key
+    reduction with map-side partial aggregation; versions older than the last
+    truncate are dropped.  ``last_change_seq`` is NULL for a row unchanged
+    since the snapshot.
     """
-    changes = valid_changes(change_log)
-    versions = _set_events(snapshot, changes).withColumn("is_version", F.lit(True))
-    deletes = _deletes(changes).select("gateway_id", "position", F.lit(False).alias("is_version"))
-    events = versions.unionByName(deletes, allowMissingColumns=True)
-    cols = ["is_version", "change_seq", *[c for c in IMAGE_COLUMNS if c != "gateway_id"]]
-    last = events.groupBy("gateway_id").agg(
-        F.max_by(F.struct(*cols), F.col("position")).alias("e"), F.max("position").alias("position")
-    )
-    last = last.where("e.is_version")
-    last = _with_next_truncate(last, next_truncate(changes)).where(F.col("trunc_seq").isNull())
-    return last.select(
-        "gateway_id",
-        "e.site_code",
-        "e.status",
-        "e.level",
-        "e.firmware",
-        "e.note",
-        "e.updated_at",
-        F.col("e.change_seq").alias("last_change_seq"),
-    )
+    return state_table(last_events(snapshot, change_log))
 
 
 # Stored gateway state for incremental merges: each gateway's last event and
