@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import WHITE_SPACE, join_side, read_documents, staged, whole_text
 from sensorflow.session import new_run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Close a store when its task has committed: open stores hold memory and disk on every executor.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normalised(column: str) -> Column:
@@ -37,8 +41,10 @@ def keep_first_seen(spark: SparkSession, arrivals: str, schema, files_per_batch:
     ``arrivals`` holds ``digest``, ``doc_id`` and ``locator``.  Every micro-batch
     writes the changed digests to its own folder, which a replay overwrites.
     """
-    session = spark.newSession()  # the state store setting stays out of the caller's session
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session = spark.newSession()  # the state store settings stay out of the caller's session
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     out = new_run_dir(spark, "dedup-state")
     reader = session.readStream.schema(schema)
     if files_per_batch:
