@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from sensorflow.llm.common import read_documents
+from sensorflow.llm.common import read_documents, slices
 
 # How text is split before encoding; no token crosses a split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -188,7 +188,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame
         import pyarrow as pa
 
         ids_of, split = _pieces(shared.value, digest).__getitem__, splitter()
-        for batch in batches:
+        for batch in slices(batches):
             ids = [b"".join(map(ids_of, split(t.as_py() or ""))) for t in batch.column(text)]
             yield batch.drop_columns([text]).append_column("token_ids", pa.array(ids, pa.binary()))
 
@@ -205,7 +205,7 @@ def decode_ids(tokens: DataFrame, ranks: bytes) -> DataFrame:
         import pyarrow as pa
 
         bytes_of = _pieces(shared.value, digest).encoder.bytes_of.__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             texts = [b"".join(map(bytes_of, memoryview(ids.as_py() or b"").cast("I"))) for ids in batch.column("token_ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,13 @@ def join_side(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
+def slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """Arrow batches in smaller ones, so that what is computed from one stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def whole_text(column: str) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

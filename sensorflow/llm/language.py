@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from sensorflow.llm.common import join_side, read_documents, staged, whole_text
+from sensorflow.llm.common import join_side, read_documents, slices, staged, whole_text
 
 BUCKETS = 1 << 16
 # Labelled documents the trigram model is fitted on, chosen by a hash of their ids.
@@ -82,7 +82,7 @@ def score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
         import pyarrow as pa
 
         weights = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             parts = [_letters(t.as_py() or "") for t in batch.column("text")]
             ends = np.cumsum([len(p) for p in parts])
             stream = np.frombuffer(b"".join(parts), np.uint8)

@@ -27,7 +27,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import join_side, read_documents, staged
+from sensorflow.llm.common import join_side, read_documents, slices, staged
 from sensorflow.llm.hashing import mixed, range_hash, running_hash
 from sensorflow.operators.components import connected_components
 
@@ -81,7 +81,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         import pyarrow as pa
         import xxhash
 
-        for batch in batches:
+        for batch in slices(batches):
             sizes, nodes, low = [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py())
@@ -233,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         import pyarrow as pa
         import xxhash
 
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t.as_py()) for t in batch.column("text")]
             nodes = [np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets]
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, sets)]).astype(np.int32), np.concatenate(sets) if sets else np.zeros(0, np.int64))

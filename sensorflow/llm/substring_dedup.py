@@ -26,14 +26,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.common import join_side, merged_runs, read_documents, staged
+from sensorflow.llm.common import join_side, merged_runs, ranked, read_documents, slices, staged
 from sensorflow.llm.hashing import range_hash, running_hash
 from sensorflow.llm.suffixes import common_prefixes, suffix_array
 
 LENGTH = 100
 ANCHOR = 50
 # Bytes of text under one suffix array.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 # Different regions of one anchor from which on they are split.
 MANY_REGIONS = 10_000
 _CHUNK = 1 << 22
@@ -75,7 +75,7 @@ def _all_regions(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             data = [(t.as_py() or "").encode() for t in batch.column("text")]
             own = [regions(d) for d in data]
             columns = [np.concatenate(c) for c in zip(*own)] if own else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int32)]
@@ -114,98 +114,94 @@ def repeated_strings(texts: list[bytes], order: np.ndarray) -> list[tuple[int, i
     return list(zip(owner[later[first]].tolist(), offset[later[first]].tolist(), (offset[later[last]] + LENGTH).tolist()))
 
 
-def _compare(shards: DataFrame, id_type: str) -> DataFrame:
+def _compare(shards: DataFrame) -> DataFrame:
     """Covered spans from regions with their ``bytes``, those of one anchor side by side."""
 
     def search(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         def repeats(rows: list) -> pa.RecordBatch:
-            by_place = sorted(range(len(rows)), key=lambda i: (rows[i][1] is not None, rows[i][1], *rows[i][2:4]))
             order = np.empty(len(rows), np.int64)
-            order[by_place] = np.arange(len(rows))
-            spans = [(*rows[i][1:3], rows[i][3] + a, rows[i][3] + b) for i, a, b in repeated_strings([r[4] for r in rows], order)]
-            columns = zip(*spans) if spans else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)], ["doc_id", "text_id", "start", "end"])
-
-        rows, size, kinds = [], 0, None
-        for batch in batches:
-            kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64()]
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc_id", "text_id", "start", "bytes"))):
+            order[np.lexsort(([r[2] for r in rows], [r[1] for r in rows]))] = np.arange(len(rows))
+            spans = [(rows[i][1], rows[i][2] + a, rows[i][2] + b) for i, a, b in repeated_strings([r[3] for r in rows], order)]
+            columns = zip(*spans) if spans else [[]] * 3
+            return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["rank", "start", "end"])
+
+        rows, size = [], 0
+        for batch in slices(batches):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "rank", "start", "bytes"))):
                 if size >= SHARD_BYTES and row[0] != rows[-1][0]:
                     yield repeats(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[4])
+                size += len(row[3])
         if rows:
             yield repeats(rows)
 
-    return shards.mapInArrow(search, f"doc_id {id_type}, text_id long, start long, end long")
+    return shards.mapInArrow(search, "rank long, start long, end long")
 
 
-def _cut_regions(docs: DataFrame, wanted: DataFrame, id_type: str) -> DataFrame:
+def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of the ``wanted`` regions.  Those of anchors with ``many`` regions fall apart into their strings."""
-    item = F.struct("text_id", "anchor", "start", "strings", "many")
-    lists = staged(wanted.groupBy(F.col("doc_id").alias("own_id")).agg(F.collect_list(item).alias("items")), "substring-wanted")
-    total = wanted.count()
-    side = join_side(lists, 32 + 48 * total // max(1, lists.count()))
+    lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "start", "strings", "many")).alias("items"))
+    lists = staged(lists.join(texts, "rank").select("rank", "text_id", "first_id", "items"), "substring-wanted")
+    side = join_side(lists, 48 + 40 * wanted.count() // max(1, lists.count()))
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
-            for doc_id, text, items in zip(batch.column("doc_id"), batch.column("text"), batch.column("items")):
-                data, rows = (text.as_py() or "").encode(), []
-                own = text_hash(data)
+        for batch in slices(batches):
+            rows = []
+            for text, text_id, rank, items in zip(*(batch.column(c) for c in ("text", "text_id", "rank", "items"))):
+                data = (text.as_py() or "").encode()
+                if text_hash(data) != text_id.as_py():
+                    continue  # another text of a repeated id
                 for i in items.as_py():
-                    if i["text_id"] != own:
-                        continue
                     spans = [(i["start"] + k, 1) for k in range(i["strings"])] if i["many"] else [(i["start"], i["strings"])]
                     for start, strings in spans:
                         part = data[start : start + strings + LENGTH - 1]
-                        rows.append((text_hash(part) if i["many"] else i["anchor"], own, start, part))
-                if rows:
-                    anchors, texts, starts, parts = map(list, zip(*rows))
-                    ids = pa.array([doc_id.as_py()] * len(rows), doc_id.type)
-                    yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), ids, pa.array(texts, pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())], ["anchor", "doc_id", "text_id", "start", "bytes"])
+                        rows.append((text_hash(part) if i["many"] else i["anchor"], rank.as_py(), start, part))
+            if rows:
+                *numbers, parts = map(list, zip(*rows))
+                yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())], ["anchor", "rank", "start", "bytes"])
 
-    joined = docs.select("doc_id", "text").join(side, F.col("doc_id").eqNullSafe(F.col("own_id"))).select("doc_id", "text", "items")
-    return joined.mapInArrow(cut, f"anchor long, doc_id {id_type}, text_id long, start long, bytes binary")
+    joined = docs.select("doc_id", "text").join(side, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    return joined.select("text", "text_id", "rank", "items").mapInArrow(cut, "anchor long, rank long, start long, bytes binary")
 
 
 def covered_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_id`` and the merged ``runs`` of covered bytes, for documents that have any."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = staged(_all_regions(docs), "substring-regions")
-    texts = rows.select("doc_id", "text_id", "n_bytes")
-    firsts = texts.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("first"))
-    firsts = staged(firsts.select(F.col("text_id").alias("first_text"), F.col("first.doc_id").alias("first_id")), "substring-texts")
-    same_text = (F.col("text_id") == F.col("first_text"))
+    # Texts in the order of their first document: a number that stands for both in all that follows.
+    texts = rows.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("first")).select("text_id", F.col("first.doc_id").alias("first_id"))
+    texts = staged(ranked(texts, F.col("first_id"), F.col("text_id"), name="substring-order"), "substring-texts")
+    side = join_side(texts.withColumnRenamed("text_id", "own_text"), 48)
+    placed = rows.join(side, F.col("text_id") == F.col("own_text"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    side = join_side(firsts, 32)
-    copies = texts.where(F.col("n_bytes") >= LENGTH).join(side, same_text & ~is_first)
-    copies = copies.select("doc_id", "text_id", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))
 
-    parts = rows.join(side, same_text & is_first).select("doc_id", "text_id", F.explode("regions").alias("r"))
-    parts = parts.select("doc_id", "text_id", "r.*")
-    anchors = rows.join(side, same_text & is_first).select(F.explode("regions.anchor").alias("shared"))
+    anchors = placed.where(is_first).select(F.explode("regions.anchor").alias("shared"))
     anchors = staged(anchors.groupBy("shared").count().where("count > 1").select("shared"), "substring-anchors")
-    parts = staged(parts.join(join_side(anchors, 16), F.col("anchor") == F.col("shared")).drop("shared"), "substring-shared")
+    parts = placed.where(is_first).select("rank", F.explode("regions").alias("r")).select("rank", "r.*")
+    parts = parts.join(join_side(anchors, 16), F.col("anchor") == F.col("shared")).drop("shared")
 
     # Equal regions: the first stays.
-    place = F.struct("doc_id", "text_id", "start")
-    kinds = staged(parts.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "text_id", "start", "strings")).alias("f"), F.count("*").alias("copies")), "substring-kinds")
-    first = F.struct("f.doc_id", "f.text_id", "f.start")
-    repeats = parts.join(kinds.where("copies > 1"), ["anchor", "content"]).where(~place.eqNullSafe(first))
-    repeats = repeats.select("doc_id", "text_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
+    kinds = parts.groupBy("anchor", "content").agg(F.min(F.struct("rank", "start", "strings")).alias("f"), F.count("*").alias("copies"))
+    kinds = staged(kinds.select("anchor", "content", "copies", "f.*"), "substring-kinds")
+    firsts = kinds.where("copies > 1").select("anchor", "content", F.struct("rank", "start").alias("first"))
+    repeats = parts.join(firsts, ["anchor", "content"]).where(F.struct("rank", "start") != F.col("first"))
+    repeats = repeats.select("rank", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
 
     # Different regions with one anchor: compare their strings.
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = kinds.join(several, "anchor").select("anchor", "f.*", (F.col("kinds") > MANY_REGIONS).alias("many"))
-    shards = _cut_regions(docs, staged(wanted, "substring-compared"), id_type)
-    shards = shards.repartition("anchor").sortWithinPartitions("anchor")
-    spans = copies.unionByName(repeats).unionByName(_compare(shards, id_type))
-    return merged_runs(staged(spans.distinct().groupBy("doc_id", "text_id", "start").agg(F.max("end").alias("end")), "substring-spans"), "doc_id", "text_id")
+    wanted = kinds.join(several, "anchor").select("anchor", "rank", "start", "strings", (F.col("kinds") > MANY_REGIONS).alias("many"))
+    shards = _cut_regions(docs, staged(wanted, "substring-compared"), texts).repartition("anchor").sortWithinPartitions("anchor")
+    runs = merged_runs(repeats.unionByName(_compare(shards)), "rank").join(texts, "rank")
+    runs = runs.select(F.col("first_id").alias("doc_id"), "text_id", "runs")
+
+    # Later copies of a whole text go from end to end.
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    copies = placed.where(~is_first & (F.col("n_bytes") >= LENGTH)).select("doc_id", "text_id", whole.alias("runs")).distinct()
+    return runs.unionByName(copies)
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -225,7 +221,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text, cuts in zip(batch.column("text"), batch.column("cuts")):
                 data, gone = (text.as_py() or "").encode(), []
