@@ -42,13 +42,23 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text", carr
 
     ``carry`` names numeric columns to keep, which must be constant per key.
     Texts without words, null or empty, share one fingerprint.  If rows repeat a
-    key, their words are put together.
+    key, the smallest samples of all of them count.
     """
-    word = F.explode_outer(F.split(F.trim(F.regexp_replace(whole_text(text), WHITE_SPACE, " ")), " "))
+    words = F.split(F.trim(F.regexp_replace(whole_text(text), WHITE_SPACE, " ")), " ")
+    # A word's number is its hash, whose lowest six bits hold its length.  Sorted, equal words form runs.
+    number = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(~63).bitwiseOR(F.least(F.length(w), F.lit(63)).cast("long")))
+    rows = texts.select(*keys, *carry, F.array_sort(number).alias("w"))
+    starts = F.filter(F.sequence(F.lit(1), F.size("w")), lambda i: (i == 1) | (F.get("w", i - 1) != F.get("w", i - 2)))
+    rows = rows.withColumn("at", starts)
+
+    def weighed(at: Column, k: Column) -> Column:
+        end = F.coalesce(F.get("at", k + 1), F.size("w") + 1)
+        return F.struct(F.get("w", at - 1).alias("word"), (end - at).alias("n"))
+
+    bags = rows.select(*keys, *carry, F.explode(F.transform("at", weighed)).alias("b")).select(*keys, *carry, "b.word", "b.n")
+    weight = F.greatest(F.col("n") * F.col("word").bitwiseAND(63), F.lit(1))
+    bags = bags.withColumn("log_weight", F.ln(weight.cast("double")))
     kept = [F.first(c).alias(c) for c in carry]
-    words = texts.select(*keys, *carry, word.alias("w")).select(*keys, *carry, F.xxhash64("w").alias("word"), F.length("w").alias("n"))
-    bags = words.groupBy(*keys, "word").agg(F.sum("n").alias("weight"), *kept)
-    bags = bags.withColumn("log_weight", F.ln(F.greatest("weight", F.lit(1)).cast("double")))
     lowest = bags.groupBy(*keys).agg(*[F.min(_sample(i)).alias(f"s{i}") for i in range(samples)], *kept)
     digits = [F.substring(F.lpad(F.hex(F.xxhash64(f"s{i}")), 16, "0"), 1, DIGITS) for i in range(samples)]
     return lowest.select(*keys, *carry, F.lower(F.concat(*digits)).alias("fingerprint"))
