@@ -50,7 +50,8 @@ def _letters(text: str) -> bytes:
 def fit_trigrams(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> TrigramModel:
     """Fit on at most ``documents`` rows with a ``lang``, picked by a hash of ``doc_id``."""
     known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select("lang", "text")
+    picked = known.select(F.col("doc_id").alias("picked")).orderBy(F.xxhash64("picked"), "picked").limit(documents)
+    sample = known.join(F.broadcast(picked), F.col("doc_id") == F.col("picked"), "left_semi").select("lang", "text")
 
     def count(batches: Iterator) -> Iterator:
         import pandas as pd

@@ -33,7 +33,7 @@ from sensorflow.llm.suffixes import common_prefixes, suffix_array
 LENGTH = 100
 ANCHOR = 50
 # Bytes of text under one suffix array.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 1_500_000
 # Different regions of one anchor from which on they are split.
 MANY_REGIONS = 10_000
 _CHUNK = 1 << 22
@@ -92,14 +92,14 @@ def _all_regions(docs: DataFrame) -> DataFrame:
 def repeated_strings(texts: list[bytes], order: np.ndarray) -> list[tuple[int, int, int]]:
     """``(text, start, end)`` of the bytes of repeated strings in ``texts``; ``order`` ranks the texts by place."""
     lengths = np.array([len(t) + 1 for t in texts])
-    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 2
+    symbols = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.uint16) + 2
     begins = np.cumsum(lengths) - lengths
     symbols[begins + lengths - 1] = 1  # between texts
-    symbols = np.append(symbols, 0)
+    symbols = np.append(symbols, np.uint16(0))
     suffixes = suffix_array(symbols, 258)
     shared = common_prefixes(symbols, suffixes)
-    owner = np.append(np.repeat(np.arange(len(texts)), lengths), 0)
-    offset = np.arange(len(symbols)) - begins[owner]
+    owner = np.append(np.repeat(np.arange(len(texts), dtype=np.int32), lengths), np.int32(0))
+    offset = (np.arange(len(symbols)) - begins[owner]).astype(np.int32)
     whole = np.append(np.repeat(lengths - 1, lengths), 0) - offset >= LENGTH
     ranked = suffixes[whole[suffixes]]
     group = np.cumsum(shared[ranked] < LENGTH)

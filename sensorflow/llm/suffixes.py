@@ -67,7 +67,7 @@ def suffix_array(symbols: np.ndarray, size: int) -> np.ndarray:
     ends = np.append(np.flatnonzero(symbols[1:] != symbols[:-1]), n - 1)
     rising = np.append(symbols[ends[1:]] > symbols[ends[:-1]], True)
     smaller = np.repeat(rising, np.diff(ends, prepend=-1))
-    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    leftmost = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
     if len(leftmost) < 2:
         return _induce(symbols, smaller, leftmost, size)
 
@@ -88,7 +88,7 @@ def suffix_array(symbols: np.ndarray, size: int) -> np.ndarray:
         differs[same[full]] = False
         on = equal & ~full
         same, x, y, left = same[on], x[on] + 1, y[on] + 1, left[on] - 1
-    names = np.empty(len(leftmost), np.int64)
+    names = np.empty(len(leftmost), np.int32)
     names[ranked] = np.concatenate([[0], np.cumsum(differs)])
     kinds = int(names.max()) + 1
     if kinds == len(names):
@@ -110,13 +110,13 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     than that neighbour; only the others are compared symbol by symbol.
     """
     n = len(symbols)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
-    here = np.arange(n)
+    here = np.arange(n, dtype=np.int32)
     fresh = np.ones(n, bool)
     fresh[1:] = (before[1:] <= 0) | (symbols[:-1] != symbols[before[1:] - 1])
     starts = np.flatnonzero(fresh)
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros(n, np.int32)
     on = starts[before[starts] >= 0]
     x, y = on, before[on]
     while len(on):
