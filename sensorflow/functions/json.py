@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # JSON insignificant white space before the opening brace.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # An event time written as text: optional sign, then ASCII digits only.
-_DIGIT_STRING = r"^[+-]?[0-9]+$"
+_DIGIT_STRING = r"^[+-]?[0-9]+\z"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FLOAT_TYPES = ("DOUBLE", "FLOAT")
@@ -150,7 +150,7 @@ def object_json(obj: Column) -> Column:
 
 # Topic names: 1 to 249 characters of letters, digits, dot, underscore and hyphen,
 # other than "." and "..".
-_TOPIC_NAME = r"^[A-Za-z0-9._-]{1,249}$"
+_TOPIC_NAME = r"^[A-Za-z0-9._-]{1,249}\z"
 
 
 def is_legal_topic(name: Column) -> Column:

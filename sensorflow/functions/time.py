@@ -25,8 +25,8 @@ def ms_to_timestamp(ms: Column) -> Column:
 
 
 def floor_ms(ms: Column, width_ms: int) -> Column:
-    """Start of the ``width_ms`` bucket holding ``ms``, counted from the epoch."""
-    return ms - F.pmod(ms, F.lit(width_ms))
+    """Start of the ``width_ms`` bucket holding ``ms``, counted from the epoch; NULL when below 64 bits."""
+    return F.try_subtract(ms, F.pmod(ms, F.lit(width_ms)))
 
 
 def hour_start(ts: Column) -> Column:

@@ -89,12 +89,13 @@ def silent_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of more than thirty minutes in which a device sent no reading."""
     points = _device_points(spark, folder).select("device_id", "event_ms")
     df = previous_value(points, ["device_id"], "event_ms", "prev_ms", DEVICE_BLOCK_MS)
-    gaps = df.where(F.col("event_ms") - F.col("prev_ms") > SILENCE_MS)
+    # Device clocks may be anywhere in 64 bits, so the difference may not fit in them.
+    gaps = df.where(F.col("event_ms").cast("decimal(20,0)") - F.col("prev_ms") > SILENCE_MS)
     return gaps.select(
         "device_id",
         F.col("prev_ms").alias("silent_from"),
         F.col("event_ms").alias("silent_to"),
-        (F.col("event_ms") - F.col("prev_ms")).alias("silent_ms"),
+        F.try_subtract("event_ms", "prev_ms").alias("silent_ms"),
     )
 
 

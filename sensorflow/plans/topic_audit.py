@@ -109,10 +109,10 @@ def readings_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = topic_records(read_table(spark, folder, TOPIC_LOG), ["event_ms"], DELAY_THRESHOLD_MS, ())
     df = running_max(df, ["topic", "topic_partition"], "record_offset", "event_ms", "prior_max", OFFSET_BLOCK)
-    df = df.withColumn("watermark_ms", F.col("prior_max") - ALLOWED_DISORDER_MS)
+    df = df.withColumn("watermark_ms", F.try_subtract("prior_max", F.lit(ALLOWED_DISORDER_MS)))
     late = df.where(F.col("event_ms") < F.col("watermark_ms"))
     return late.select(
-        *RECORD_KEY, "event_ms", "watermark_ms", (F.col("watermark_ms") - F.col("event_ms")).alias("behind_ms")
+        *RECORD_KEY, "event_ms", "watermark_ms", F.try_subtract("watermark_ms", "event_ms").alias("behind_ms")
     )
 
 
