@@ -44,7 +44,7 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
 
 def _letters(text: str) -> bytes:
     """Lower case with a space at either end.  Characters that no language owns weigh alike for all."""
-    return f" {text.lower()} ".encode()
+    return f" {text.strip().lower()} ".encode()
 
 
 def fit_trigrams(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> TrigramModel:
@@ -71,8 +71,9 @@ def fit_trigrams(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tr
     for k, lang in enumerate(languages):
         own = rows[rows["lang"] == lang]
         weights[k, own["bucket"]] += own["n"]
-    weights[-1] = 1.0
-    return TrigramModel(languages, np.log(weights / weights.sum(axis=1, keepdims=True)).astype(np.float32))
+    logs = np.log(weights / weights.sum(axis=1, keepdims=True))
+    logs[-1] = logs.min() - 1  # any text at all speaks for some language
+    return TrigramModel(languages, logs.astype(np.float32))
 
 
 def score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
@@ -106,8 +107,8 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """Add ``language``, its ``probability`` and ``kept`` to rows of ``text``, ``declared``, ``host`` and ``suffix``.
 
     Other columns pass through; ``text`` does not.  Missing evidence, null or
-    empty, is left out of the sum.  ``language`` is ``und`` and ``kept`` false where no language
-    explains the text better than evenly spread bytes, such as for an empty text.
+    empty, is left out of the sum.  ``language`` is ``und`` and ``kept`` false only for
+    texts without anything to go by: null, empty or blank ones.
     """
     names, extra = model.languages, ["declared", "host", "suffix"]
     if not names:  # nothing was labelled
