@@ -106,28 +106,41 @@ def snapshot_images(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("image_json", F.to_json(image, {"ignoreNullFields": "false"}))
 
 
-def change_events(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Snapshot rows as READ events, then each valid change as an event.
-
-    Columns: change_seq (NULL for the snapshot), gateway_id, operation,
-    before_json, after_json, and ``event_json`` = ``{operation, before?, after?}``
-    with missing images omitted, ready to publish.
-    """
-    snap = snapshot_images(snapshot).select(
+def snapshot_events(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows as READ events; ``change_seq`` is NULL.  Columns as in ``change_events``."""
+    events = snapshot_images(snapshot).select(
         F.lit(None).cast("bigint").alias("change_seq"),
         "gateway_id",
         F.lit("READ").alias("operation"),
         F.lit(None).cast("string").alias("before_json"),
         F.col("image_json").alias("after_json"),
     )
-    changes = valid_changes(change_log).select(
+    return _with_event_json(events)
+
+
+def captured_events(change_log: DataFrame) -> DataFrame:
+    """Each valid change as an event.  Columns as in ``change_events``."""
+    events = valid_changes(change_log).select(
         "change_seq",
         "gateway_id",
         "operation",
         F.to_json("before").alias("before_json"),
         F.to_json("after").alias("after_json"),
     )
-    events = snap.unionByName(changes)
+    return _with_event_json(events)
+
+
+def change_events(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Snapshot rows as READ events, then each valid change as an event.
+
+    Columns: change_seq (NULL for the snapshot), gateway_id, operation,
+    before_json, after_json, and ``event_json`` = ``{operation, before?, after?}``
+    with missing images omitted, ready to publish.
+    """
+    return snapshot_events(snapshot).unionByName(captured_events(change_log))
+
+
+def _with_event_json(events: DataFrame) -> DataFrame:
     event = F.struct(
         F.col("operation"),
         F.try_parse_json(F.col("before_json")).alias("before"),

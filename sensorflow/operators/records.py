@@ -119,8 +119,5 @@ def topic_records(
     The payload is parsed once per row on the map side; only ``columns`` (plus
     the record key) cross the de-duplicating shuffle.
     """
-    from sensorflow.sources.tables import spread
-
     wanted = list(dict.fromkeys(RECORD_KEY + columns))
-    topic_log = spread(topic_log, RECORD_KEY)
     return distinct_records(flagged_records(topic_log, threshold_ms, fields).select(*wanted))

@@ -15,7 +15,7 @@ from sensorflow.functions import json as J
 from sensorflow.functions.time import epoch_ms, hour_start
 from sensorflow.operators.collect import expand_message, latest_registrations, record_field
 from sensorflow.operators.records import DELAY_THRESHOLD_MS
-from sensorflow.sources.tables import LANDING_POSTS, SOURCE_REGISTRY, read_table, spread
+from sensorflow.sources.tables import LANDING_POSTS, SOURCE_REGISTRY, read_table
 
 RETRY_WINDOW_MS = 60_000
 
@@ -58,7 +58,7 @@ def expanded_posts(spark: SparkSession, folder: str, columns: list[str] | None =
     posts = read_table(spark, folder, LANDING_POSTS)
     if columns:
         posts = posts.select(*columns)
-    return expand_message(spread(posts, ["post_id"]), "body")
+    return expand_message(posts, "body")
 
 
 def collect_to_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions import json as J
-from sensorflow.functions.time import hour_start
+from sensorflow.functions.time import DAY_MS, hour_start
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, parse_records, topic_records
+from sensorflow.operators.sequences import running_sum
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 # Relative rank error of the quantile sketches: 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Undelayed records of a device per block when its incidents are numbered.
+INCIDENT_BLOCK = 1 << 20
 
 
 def _records(spark: SparkSession, folder: str, columns: list[str], fields=("device_id",)) -> DataFrame:
@@ -159,3 +162,25 @@ def new_devices_per_day(spark: SparkSession, folder: str) -> DataFrame:
         F.count("*").alias("active_devices"),
     )
 
+
+def delay_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's runs of consecutive delayed records, in arrival order, with start, recovery and worst delay.
+
+    Records with the same number of undelayed records before them are a run and
+    the record that ends it, so one grouping yields both.
+    """
+    df = _records(spark, folder, ["device_id", "broker_ts", "delayed", "delay_ms"]).where(F.col("device_id").isNotNull())
+    df = df.withColumn("us", F.unix_micros("broker_ts")).withColumn("ends", (~F.col("delayed")).cast("bigint"))
+    runs = running_sum(df, ["device_id"], ["us", *RECORD_KEY], "ends", "run", DAY_MS * 1000, inclusive=False)
+    late = F.col("delayed")
+    runs = runs.groupBy("device_id", "run").agg(
+        F.min(F.when(late, F.col("broker_ts"))).alias("started_at"),
+        F.max(F.when(late, F.col("broker_ts"))).alias("last_delayed_at"),
+        F.max(F.when(~late, F.col("broker_ts"))).alias("recovered_at"),
+        F.count_if(late).alias("readings"),
+        F.max(F.when(late, F.col("delay_ms"))).alias("max_delay_ms"),
+    )
+    runs = runs.where("readings > 0").withColumn("one", F.lit(1).cast("bigint"))
+    return running_sum(runs, ["device_id"], "run", "one", "incident", INCIDENT_BLOCK).select(
+        "device_id", "incident", "started_at", "last_delayed_at", "recovered_at", "readings", "max_delay_ms"
+    )

@@ -8,10 +8,10 @@ they are JSON numbers, ``device_id`` only when ``deviceId`` is a JSON string
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.functions.time import day_of_ms, hour_start_of_ms, ms_to_timestamp
+from sensorflow.functions.time import HOUR_MS, day_of_ms, hour_start_of_ms, ms_to_timestamp
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, topic_records
 from sensorflow.operators.sequences import previous_value, split_by_gap
 from sensorflow.sources.tables import TOPIC_LOG, read_table
@@ -20,6 +20,9 @@ from sensorflow.sources.tables import TOPIC_LOG, read_table
 DEVICE_BLOCK_MS = 86_400_000
 SESSION_GAP_MS = 600_000
 SILENCE_MS = 1_800_000
+QUARTER_MS = 900_000
+# An hour is first reported this long after it ends.
+REPORT_AFTER_MS = 5_000
 # Physical sensor ranges, inclusive.
 TEMPERATURE_RANGE = (-10.0, 40.0)
 HUMIDITY_RANGE = (0.0, 100.0)
@@ -222,3 +225,54 @@ def stratified_reading_sample(
     u = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in RECORD_KEY]), F.lit(1_000_000)) / 1_000_000.0
     return df.where(u < rate).withColumn("sample_rate", rate)
 
+
+def hours_restated_by_late_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Device hours with readings that arrived after the hour's first report: figures as reported and final."""
+    df = timed_readings(spark, folder, ["device_id", "event_ms", "temperature", "broker_ts"], ("device_id", "temperature"))
+    hour = F.floor(F.col("event_ms").cast("decimal(20,0)") / HOUR_MS).cast("bigint")
+    # Decimal, because the hours of extreme device clocks end beyond 64 bits.
+    reported_us = ((hour.cast("decimal(20,0)") + 1) * HOUR_MS + REPORT_AFTER_MS) * 1000
+    df = df.withColumn("event_hour", hour).withColumn("in_time", F.unix_micros("broker_ts") <= reported_us)
+    out = df.groupBy("device_id", "event_hour").agg(
+        F.count_if("in_time").alias("first_readings"),
+        F.count("*").alias("final_readings"),
+        F.avg(F.when(F.col("in_time"), F.col("temperature"))).alias("first_avg_temperature"),
+        F.avg("temperature").alias("final_avg_temperature"),
+        F.max("broker_ts").alias("last_arrival"),
+    )
+    return out.where("final_readings > first_readings")
+
+
+def device_quarter_hour_series(
+    spark: SparkSession, folder: str, start: str = "2026-05-01", end: str = "2026-05-15"
+) -> DataFrame:
+    """Each device's last known temperature and humidity at every quarter hour of the period.
+
+    Readings are first reduced to the last ones per device and quarter hour, so
+    the fill-forward handles one row per device and instant at most.
+    """
+    df = timed_readings(spark, folder, ["device_id", "event_ms", "temperature", "humidity", "broker_ts"])
+    period = spark.sql(f"SELECT unix_millis(TIMESTAMP '{start}') AS s, unix_millis(TIMESTAMP '{end}') AS e").first()
+    last = -(-(period.e - period.s) // QUARTER_MS) - 1
+    # The first instant at or after the reading; readings from before the period count at its start.
+    since = F.greatest(F.col("event_ms"), F.lit(period.s))
+    slot = F.when(F.col("event_ms") <= period.s + last * QUARTER_MS, F.ceil((since - period.s) / QUARTER_MS)).otherwise(last + 1)
+    order = ["event_ms", "broker_ts", *RECORD_KEY]
+
+    def latest(value: str):
+        return F.max(F.when(F.col(value).isNotNull(), F.struct(*order, value))).alias(value)
+
+    known = df.groupBy("device_id", slot.cast("int").alias("slot")).agg(latest("temperature"), latest("humidity"))
+    grid = known.select("device_id").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    so_far = Window.partitionBy("device_id").orderBy("slot")
+    series = grid.join(known, ["device_id", "slot"], "left").select(
+        "device_id", "slot", *[F.max(c).over(so_far).alias(c) for c in ("temperature", "humidity")]
+    )
+    return series.select(
+        "device_id",
+        F.timestamp_millis(F.col("slot").cast("bigint") * QUARTER_MS + period.s).alias("instant"),
+        "temperature.temperature",
+        F.col("temperature.event_ms").alias("temperature_ms"),
+        "humidity.humidity",
+        F.col("humidity.event_ms").alias("humidity_ms"),
+    )

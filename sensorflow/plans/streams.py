@@ -41,7 +41,7 @@ def stream_gateway_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic stream with re-sent payloads dropped while remembered (ten minutes of event time)."""
+    """The topic stream with re-sent payloads dropped while remembered, ten minutes."""
     root = new_run_dir(spark, "dedupe-resent")
     q = jobs.start_dedupe_resent(read_table_stream(spark, folder, TOPIC_LOG), f"{root}/table", f"{root}/_checkpoint")
     q.awaitTermination()

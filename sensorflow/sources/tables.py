@@ -37,21 +37,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition a scan by ``keys`` when it arrives in fewer splits than cores.
-
-    Parsing JSON is CPU-bound, so a table stored as a few large row groups
-    would otherwise be parsed by a few tasks.  Partitioning by the record key
-    lets a later de-duplication or aggregation on that key reuse the same
-    exchange.  A scan that already has a split per core is left alone: there
-    the payload is parsed map-side and only small derived columns are shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def table_schema(spark: SparkSession, folder: str, name: str):
     return read_table(spark, folder, name).schema
 
