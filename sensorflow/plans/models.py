@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.time import HOUR_MS, floor_ms, ms_to_timestamp
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, topic_records
 from sensorflow.plans.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE
-from sensorflow.session import shared_dir
+from sensorflow.session import new_run_dir, shared_dir
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 
@@ -53,38 +53,49 @@ def _in_range_readings(spark: SparkSession, folder: str) -> DataFrame:
     return df
 
 
-def sensor_state_clusters(spark: SparkSession, folder: str, k: int = 4, seed: int = 11) -> DataFrame:
+def sensor_state_clusters(spark: SparkSession, folder: str, k: int = 4, rounds: int = 10) -> DataFrame:
     """Per topic, k-means clusters of temperature and humidity; each reading gets its nearest cluster.
 
-    Models are trained on readings inside the sensors' physical range, one
-    distributed fit per topic, and applied to every reading with both values.
+    All topics are fitted together, each round being one grouped mean.  Only
+    readings inside the sensors' physical range move the centres, which start at
+    quantiles.  A topic without such readings keeps the quantiles of all it has.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    df = _in_range_readings(spark, folder).where(F.col("temperature").isNotNull() & F.col("humidity").isNotNull())
-    assembler = VectorAssembler(inputCols=["temperature", "humidity"], outputCol="features")
+    path = new_run_dir(spark, "sensor-states")
+    both = F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
+    readings = _in_range_readings(spark, folder).where(both).select(*RECORD_KEY, "device_id", "temperature", "humidity")
+    readings.write.parquet(path)
+    readings = spark.read.parquet(path)
     physical = F.col("temperature").between(*TEMPERATURE_RANGE) & F.col("humidity").between(*HUMIDITY_RANGE)
-    topics = [r.topic for r in df.select("topic").distinct().collect()]
-    labelled = []
-    for topic in topics:
-        part = assembler.transform(df.where(F.col("topic") == topic))
-        train = part.where(physical)
-        if train.isEmpty():
-            continue
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(train)
-        centers = model.clusterCenters()
-        out = model.transform(part)
-        center_t = F.element_at(F.array(*[F.lit(float(c[0])) for c in centers]), F.col("cluster") + 1)
-        center_h = F.element_at(F.array(*[F.lit(float(c[1])) for c in centers]), F.col("cluster") + 1)
-        labelled.append(
-            out.select(*RECORD_KEY, "device_id", "temperature", "humidity", "cluster",
-                       center_t.alias("center_temperature"), center_h.alias("center_humidity"))
+    shares = [(i + 0.5) / k for i in range(k)]
+
+    def quantiles(value: str) -> Column:
+        inside = F.percentile_approx(F.when(physical, F.col(value)), shares)
+        return F.coalesce(inside, F.percentile_approx(value, shares)).alias(value)
+
+    centres = readings.groupBy("topic").agg(quantiles("temperature"), quantiles("humidity"))
+    pair = F.zip_with("temperature", "humidity", lambda t, h: F.struct(t.alias("t"), h.alias("h")))
+    centres = centres.select("topic", pair.alias("centres")).checkpoint()
+
+    def nearest() -> DataFrame:
+        def distance(c: Column, i: Column) -> Column:
+            apart = F.pow(c["t"] - F.col("temperature"), F.lit(2)) + F.pow(c["h"] - F.col("humidity"), F.lit(2))
+            return F.struct(apart.alias("apart"), i.alias("cluster"), c.alias("centre"))
+
+        found = readings.join(centres, "topic").withColumn("near", F.array_min(F.transform("centres", distance)))
+        return found.select(*readings.columns, "near.cluster", "near.centre")
+
+    for _ in range(rounds):
+        means = nearest().groupBy("topic", "cluster").agg(
+            F.coalesce(F.avg(F.when(physical, F.col("temperature"))), F.min("centre.t")).alias("t"),
+            F.coalesce(F.avg(F.when(physical, F.col("humidity"))), F.min("centre.h")).alias("h"),
         )
-    result = labelled[0]
-    for part in labelled[1:]:
-        result = result.unionByName(part)
-    return result
+        listed = F.sort_array(F.collect_list(F.struct("cluster", "t", "h")))
+        centres = means.groupBy("topic").agg(listed.alias("l")).select(
+            "topic", F.transform("l", lambda c: F.struct(c["t"].alias("t"), c["h"].alias("h"))).alias("centres")
+        ).checkpoint()
+    return nearest().select(
+        *readings.columns, "cluster", F.col("centre.t").alias("center_temperature"), F.col("centre.h").alias("center_humidity")
+    )
 
 
 def delay_risk_model(spark: SparkSession, folder: str, seed: int = 5) -> DataFrame:
