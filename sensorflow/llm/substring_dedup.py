@@ -144,8 +144,7 @@ def _compare(shards: DataFrame) -> DataFrame:
 def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The bytes of the ``wanted`` regions.  Those of anchors with ``many`` regions fall apart into their strings."""
     lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "start", "strings", "many")).alias("items"))
-    lists = staged(lists.join(texts, "rank").select("rank", "text_id", "first_id", "items"), "substring-wanted")
-    side = join_side(lists, 48 + 40 * wanted.count() // max(1, lists.count()))
+    lists = lists.join(texts, "rank").select("rank", "text_id", "first_id", "items")
 
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
@@ -165,7 +164,8 @@ def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFr
                 *numbers, parts = map(list, zip(*rows))
                 yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())], ["anchor", "rank", "start", "bytes"])
 
-    joined = docs.select("doc_id", "text").join(side, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # The lists grow with the texts, so both are shuffled, at any size.
+    joined = docs.select("doc_id", "text").join(lists.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")))
     return joined.select("text", "text_id", "rank", "items").mapInArrow(cut, "anchor long, rank long, start long, bytes binary")
 
 
