@@ -14,8 +14,11 @@ Two documents link when they share at least 80% of their joint shingles.
    search.  Nodes already connected are not compared again.
 
 Large groups are searched in blocks of bounded size, whose components are then
-joined: first through some members of each, then by searching every node outside
-the largest component against all blocks.  No pair of documents is ever written.
+joined through some members of each.  Where several components remain, their nodes
+are connected anew by the rarest of all their shingles, which parts documents that
+have no more than a passage in common.  In what still hangs together, every node
+outside the largest component is searched against all others, one block of queries
+and one block of members at a time.  No pair of documents is ever written.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.llm.common import join_side, read_documents, slices, staged
@@ -95,16 +98,17 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {id_type}, n_shingles long, node long, sent array<long>")
 
 
-def candidate_groups(nodes: DataFrame) -> DataFrame:
-    """``node`` and ``component``: nodes connected by rare shingles that both sent."""
-    rows = nodes.select("node", "n_shingles", F.explode("sent").alias("shingle"))
+def candidate_groups(rows: DataFrame) -> DataFrame:
+    """``node`` and ``component``: nodes connected by rare shingles.
+
+    ``rows`` has a ``node`` and one ``shingle`` of it each, and in ``common`` how many
+    of these the node has in common with any partner at least.
+    """
     counts = rows.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = rows.join(counts, "shingle")
     own = Window.partitionBy("node")
-    # What partners have in common at least: the smallest possible partner's 1 + n // 10.
-    common = 1 + F.floor((F.col("n_shingles") * PERCENT + 99) / 1000)
     rare = shared.withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
-    rare = rare.withColumn("shared", F.count("*").over(own)).where(F.col("place") <= F.col("shared") - common + 1)
+    rare = rare.withColumn("shared", F.count("*").over(own)).where(F.col("place") <= F.col("shared") - F.col("common") + 1)
     rare = staged(rare.select("node", "shingle"), "near-rare")
     firsts = rare.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("holders")).where("holders > 1")
     return connected_components(rare.join(firsts, "shingle").select("node", "first").distinct())
@@ -178,12 +182,16 @@ def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return staged(nodes.join(joined, "label", "left").withColumn("label", F.coalesce("lowest", "label")).drop("lowest"), "near-labels")
 
 
+def _in_blocks(rows: DataFrame, block: str, blocks: str, salt: int) -> DataFrame:
+    """Deal each component's rows into ``blocks`` of about ``BLOCK_SHINGLES``; ``block`` is the number of a row's own."""
+    size = F.size("shingles").cast("long")
+    totals = rows.groupBy("component").agg(F.ceil(F.sum(size) / BLOCK_SHINGLES).alias(blocks))
+    return rows.join(totals, "component").withColumn(block, F.pmod(F.xxhash64("node", F.lit(salt)), F.col(blocks)))
+
+
 def exact_components(sets: DataFrame) -> DataFrame:
     """``node`` and ``label`` from nodes with their candidate ``component`` and whole ``shingles``."""
-    size = F.size("shingles").cast("long")
-    totals = sets.groupBy("component").agg(F.ceil(F.sum(size) / BLOCK_SHINGLES).alias("blocks"))
-    placed = sets.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    placed = staged(placed, "near-sets")
+    placed = staged(_in_blocks(sets, "block", "blocks", 0), "near-sets")
     yes = F.lit(True).alias("asks")
     links = search_blocks(placed.select("component", "block", F.col("node").alias("label"), yes, "shingles"))
     labels = _relabelled(placed.select("component", "node", "block", "blocks", F.col("node").alias("label")), links)
@@ -193,22 +201,38 @@ def exact_components(sets: DataFrame) -> DataFrame:
 
     # Components of different blocks: compare some members of each, in blocks again.
     turn = F.row_number().over(Window.partitionBy("component", "block", "label").orderBy(F.xxhash64("node")))
-    delegates = large.withColumn("turn", turn).where(F.col("turn") <= DELEGATES).select("node", "label", F.col("turn").alias("round"))
-    whole = placed.where("blocks > 1").select("component", "node", "shingles", "block", "blocks")
-    some = whole.join(delegates, "node").withColumn("block", F.pmod(F.xxhash64("round"), F.least("blocks", F.lit(DELEGATES))))
+    delegates = large.withColumn("turn", turn).where(F.col("turn") <= DELEGATES).select("node", "label")
+    whole = placed.where("blocks > 1").select("component", "node", "shingles")
+    some = _in_blocks(whole.join(delegates, "node"), "block", "blocks", 1)
     labels = _relabelled(labels, search_blocks(some.select("component", "block", "label", yes, "shingles")))
 
-    # Search every node outside its group's largest component against all blocks.
-    sizes = labels.where("blocks > 1").groupBy("component", "label").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest"))
-    current = whole.join(labels.select("node", "label"), "node")
-    rest = current.join(largest, "component").where("label != largest")
-    asked = rest.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    members = current.select("component", "block", "label", F.lit(False).alias("asks"), "shingles")
-    asked = asked.select("component", "block", "label", yes, "shingles")
-    some_left = largest.join(rest.select("component").distinct(), "component", "left_semi").select("component")
-    links = search_blocks(members.join(some_left, "component", "left_semi").unionByName(asked))
-    return _relabelled(labels, links).select("node", "label")
+    # Groups still in several components: see which of their nodes can link at all.
+    several = labels.where("blocks > 1").groupBy("component").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    several = staged(several.select("component"), "near-several")
+    if several.isEmpty():
+        return labels.select("node", "label")
+    whole = whole.join(several, "component", "left_semi").select("node", "shingles")
+    common = F.floor((F.size("shingles").cast("long") * PERCENT + 99) / 100).alias("common")
+    groups = candidate_groups(whole.select("node", common, F.explode("shingles").alias("shingle")))
+    groups = staged(groups.join(labels.select("node", "label"), "node"), "near-regrouped")
+
+    # Search every node outside its group's largest component against all members.
+    sizes = groups.groupBy("component", "label").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("labels"))
+    members = whole.join(groups.join(largest.where("labels > 1"), "component"), "node")
+    members = staged(_in_blocks(members, "block", "blocks", 2), "near-members")
+    asked = _in_blocks(members.where("label != largest"), "part", "parts", 3)
+    parts = asked.select("component", "parts").distinct()
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    # A block of the search is one part of the queries with one block of the members.
+    both = (F.col("part") * F.col("blocks") + F.col("block")).alias("block")
+    asked = asked.withColumn("block", every("blocks")).select("component", both, "label", yes, "shingles")
+    members = members.join(parts, "component").withColumn("part", every("parts"))
+    members = members.select("component", both, "label", F.lit(False).alias("asks"), "shingles")
+    return _relabelled(labels, search_blocks(members.unionByName(asked))).select("node", "label")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -224,7 +248,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     firsts = staged(filled.groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")).alias("f")).select("node", F.col("f.doc_id").alias("first_id")), "near-nodes")
     side = join_side(firsts.withColumnRenamed("node", "own"), 32)
     nodes = filled.join(side, (F.col("node") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "n_shingles", "sent")
-    groups = staged(candidate_groups(nodes), "near-candidates")
+    # What partners have in common at least: the smallest possible partner's 1 + n // 10.
+    common = (1 + F.floor((F.col("n_shingles") * PERCENT + 99) / 1000)).alias("common")
+    groups = staged(candidate_groups(nodes.select("node", common, F.explode("sent").alias("shingle"))), "near-candidates")
 
     wanted = staged(groups.join(firsts, "node"), "near-wanted").withColumnRenamed("node", "wanted")
     texts = docs.select("doc_id", "text").join(join_side(wanted, 40), F.col("doc_id").eqNullSafe(F.col("first_id")))

@@ -66,6 +66,27 @@ def test_groups_match_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, near.near_duplicate_groups(df).collect())) == plain_groups(docs)
 
 
+def test_documents_that_share_passages_meet_in_bounded_blocks(spark, monkeypatch):
+    """One passage in all documents, or texts made of common passages, bring no whole group into one task."""
+    rng, held, search = random.Random(5), [], near.search_blocks
+
+    def measured(rows):
+        sizes = rows.groupBy("component", "block").agg(F.sum(F.size("shingles")).alias("n"))
+        held.append(sizes.agg(F.max("n")).first()[0] or 0)
+        return search(rows)
+
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(near, "search_blocks", measured)
+    passages = [" ".join(f"p{k}-{i}" for i in range(12)) for k in range(12)]
+    notice = " ".join(f"n{i}" for i in range(50))
+    texts = [notice + "".join(f" w{rng.randrange(10**6)}" for _ in range(50)) for _ in range(200)]
+    texts += [" ".join(passages[k] for k in sorted(rng.sample(range(12), 8))) for _ in range(200)]
+    docs = list(enumerate(texts))
+    out = near.near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, out)) == plain_groups(docs)
+    assert len(held) == 3 and max(held) < 4 * 2000
+
+
 def test_empty_table_and_missing_ids(spark):
     schema = "doc_id long, text string"
     assert near.near_duplicate_groups(spark.createDataFrame([], schema)).count() == 0
