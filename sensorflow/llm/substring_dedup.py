@@ -14,8 +14,8 @@ compared, so equal strings must first be brought together:
    built by induced sorting, and where neighbours in it have ``LENGTH`` bytes in
    common, all but the earliest string are repeats.
 
-Anchors that stand in very many different regions are split: each of their strings
-goes its own way by its own hash.
+Anchors that stand in very many different regions get no suffix array: their strings
+are hashed one by one, and a grouped minimum finds the earliest of each.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ LENGTH = 100
 ANCHOR = 50
 # Bytes of text under one suffix array.
 SHARD_BYTES = 1_500_000
-# Different regions of one anchor from which on they are split.
+# Different regions of one anchor above which their strings are compared by hash.
 MANY_REGIONS = 10_000
 _CHUNK = 1 << 22
 _PLACE = np.uint64((1 << 24) - 1)
@@ -142,8 +142,8 @@ def _compare(shards: DataFrame) -> DataFrame:
 
 
 def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` regions.  Those of anchors with ``many`` regions fall apart into their strings."""
-    lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "start", "strings", "many")).alias("items"))
+    """``anchor``, ``rank``, ``start`` and ``bytes`` of the ``wanted`` regions."""
+    lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("items"))
     lists = lists.join(texts, "rank").select("rank", "text_id", "first_id", "items")
 
     def cut(batches: Iterator) -> Iterator:
@@ -156,10 +156,8 @@ def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFr
                 if text_hash(data) != text_id.as_py():
                     continue  # another text of a repeated id
                 for i in items.as_py():
-                    spans = [(i["start"] + k, 1) for k in range(i["strings"])] if i["many"] else [(i["start"], i["strings"])]
-                    for start, strings in spans:
-                        part = data[start : start + strings + LENGTH - 1]
-                        rows.append((text_hash(part) if i["many"] else i["anchor"], rank.as_py(), start, part))
+                    part = data[i["start"] : i["start"] + i["strings"] + LENGTH - 1]
+                    rows.append((i["anchor"], rank.as_py(), i["start"], part))
             if rows:
                 *numbers, parts = map(list, zip(*rows))
                 yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())], ["anchor", "rank", "start", "bytes"])
@@ -169,6 +167,28 @@ def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFr
     return joined.select("text", "text_id", "rank", "items").mapInArrow(cut, "anchor long, rank long, start long, bytes binary")
 
 
+def _later_strings(regions: DataFrame) -> DataFrame:
+    """Covered spans from regions with their ``bytes``: every string but the earliest of its hash, without a task per string."""
+
+    def split(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in slices(batches):
+            found = []
+            for rank, start, part in zip(*(batch.column(c).to_pylist() for c in ("rank", "start", "bytes"))):
+                at = np.arange(len(part) - LENGTH + 1)
+                own = range_hash(running_hash(np.frombuffer(part, np.uint8)), at, at + LENGTH).view(np.int64)
+                found.append((own, np.full(len(at), rank), at + start))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["string", "rank", "start"])
+
+    strings = staged(regions.mapInArrow(split, "string long, rank long, start long"), "substring-strings")
+    firsts = strings.groupBy("string").agg(F.min(F.struct("rank", "start")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    side = join_side(staged(firsts.select("string", "first"), "substring-firsts"), 40)
+    later = strings.join(side, "string").where(F.struct("rank", "start") != F.col("first"))
+    return later.select("rank", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def covered_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_id`` and the merged ``runs`` of covered bytes, for documents that have any."""
     rows = staged(_all_regions(docs), "substring-regions")
@@ -194,8 +214,13 @@ def covered_spans(docs: DataFrame) -> DataFrame:
     # Different regions with one anchor: compare their strings.
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.join(several, "anchor").select("anchor", "rank", "start", "strings", (F.col("kinds") > MANY_REGIONS).alias("many"))
-    shards = _cut_regions(docs, staged(wanted, "substring-compared"), texts).repartition("anchor").sortWithinPartitions("anchor")
-    runs = merged_runs(repeats.unionByName(_compare(shards)), "rank").join(texts, "rank")
+    wanted = staged(wanted, "substring-compared")
+    shards = _cut_regions(docs, wanted.where("not many"), texts).repartition("anchor").sortWithinPartitions("anchor")
+    spans = repeats.unionByName(_compare(shards))
+    many = wanted.where("many")
+    if not many.isEmpty():
+        spans = spans.unionByName(_later_strings(_cut_regions(docs, many, texts)))
+    runs = merged_runs(spans, "rank").join(texts, "rank")
     runs = runs.select(F.col("first_id").alias("doc_id"), "text_id", "runs")
 
     # Later copies of a whole text go from end to end.

@@ -65,6 +65,24 @@ def test_removed_bytes_match_brute_force(spark, monkeypatch, many):
     assert out == plain_cuts(docs)
 
 
+def test_copies_of_one_string_never_share_a_suffix_array(spark, monkeypatch):
+    """A passage after different texts makes different regions, all with the same strings at its edge."""
+    compare, held = substring_dedup._compare, []
+
+    def measured(shards):
+        held.append(shards.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0)
+        return compare(shards)
+
+    monkeypatch.setattr(substring_dedup, "MANY_REGIONS", 5)
+    monkeypatch.setattr(substring_dedup, "_compare", measured)
+    rng = random.Random(8)
+    passage = " ".join(str(rng.randrange(10**6)) for _ in range(40))
+    docs = [(i, f"{rng.random()} {rng.random()} {rng.random()} {passage}") for i in range(40)]
+    out = substring_dedup.drop_repeated_strings(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in out} == plain_cuts(docs)
+    assert max(held) <= 5
+
+
 def test_chunks_of_long_texts_leave_no_gap(monkeypatch):
     data = " ".join(map(str, range(3000))).encode()
     whole = substring_dedup.regions(data)
