@@ -28,6 +28,8 @@ TEXT_WEIGHT = 1 / 3
 # Rows that a prior counts as if seen, with the languages of the level above.
 HOST_ROWS, SUFFIX_ROWS = 20.0, 100.0
 CHUNK = 1 << 21
+# A character that is no white space.
+VISIBLE = r"(?U)[^\s\x1C-\x1F]"
 UNKNOWN = "und"
 
 
@@ -83,7 +85,7 @@ def score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
     def score(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        weights = shared.value
+        weights = np.pad(shared.value, ((0, 0), (0, 1)))  # trigrams across the end of a text count nothing
         for batch in slices(batches):
             parts = [_letters(t.as_py() or "") for t in batch.column("text")]
             ends = np.cumsum([len(p) for p in parts])
@@ -92,6 +94,8 @@ def score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
             # Long texts and large batches go through in pieces of fixed size.
             for at in range(0, len(stream) - 2, CHUNK):
                 buckets = _trigrams(stream[at : at + CHUNK + 2])
+                across = np.concatenate([ends - 2, ends - 1]) - at
+                buckets[across[(across >= 0) & (across < len(buckets))]] = BUCKETS
                 first = np.searchsorted(ends, at, "right")
                 last = np.searchsorted(ends, at + len(buckets) - 1, "right")
                 starts = np.concatenate([[0], ends[first:last] - at])
@@ -114,11 +118,12 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     if not names:  # nothing was labelled
         nothing = {"language": F.lit(UNKNOWN), "probability": F.lit(0.0), "kept": F.lit(False)}
         return rows.drop("text").withColumns(nothing)
+    rows = rows.withColumn("visible", F.regexp_like(whole_text("text"), F.lit(VISIBLE)))
     scored = staged(score_texts(rows, model), "language-scores")
     scores = [F.element_at("scores", k + 1) for k in range(len(names) + 1)]
     best = F.array_max(F.slice("scores", 1, len(names)))
     guess = reduce(lambda other, k: F.when(scores[k] == best, F.lit(names[k])).otherwise(other), reversed(range(len(names))), F.lit(None))
-    scored = scored.withColumn("guess", F.when(best > scores[-1], guess))
+    scored = scored.withColumn("guess", F.when(F.col("visible") & (best > scores[-1]), guess))
     votes = [F.count_if(F.col("guess") == name).cast("double").alias(f"n{k}") for k, name in enumerate(names)]
     # Small tables: a row per host, each with a count per language.
     hosts = staged(scored.where("guess is not null").groupBy(*extra).agg(*votes), "language-votes")
@@ -150,7 +155,7 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     known = F.col("guess").isNotNull()
     out = joined.withColumn("language", F.when(known, F.element_at(F.array(*map(F.lit, names)), F.array_position("fused", top).cast("int"))).otherwise(UNKNOWN))
     out = out.withColumn("probability", F.when(known, 1 / weight).otherwise(0.0)).withColumn("kept", known)
-    return out.select(*[f for f in rows.columns if f != "text"], "language", "probability", "kept")
+    return out.select(*[f for f in rows.columns if f not in ("text", "visible")], "language", "probability", "kept")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -94,6 +94,14 @@ def test_declarations_and_hosts_decide_unclear_texts(spark, small_dir):
     assert not found[-3]["kept"] and found[-4]["language"] == language.UNKNOWN and found[-4]["id"] == 2**60 + 1
 
 
+def test_blank_texts_between_others_have_no_language(spark, small_dir):
+    model = language.fit_trigrams(spark.read.parquet(os.path.join(small_dir, "documents.parquet")))
+    texts = ["the and of", "", "the and of", " \n\u00a0", None, "the and of"]
+    rows = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], "id int, text string, declared string, host string, suffix string")
+    found = language.identify(rows.coalesce(1), model).orderBy("id").collect()
+    assert [r["kept"] for r in found] == [True, False, True, False, False, True]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, small_dir, data_root):
     import corpus_pipeline
 
