@@ -112,12 +112,13 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
 
     Other columns pass through; ``text`` does not.  Missing evidence, null or
     empty, is left out of the sum.  ``language`` is ``und`` and ``kept`` false only for
-    texts without anything to go by: null, empty or blank ones.
+    texts without anything to go by: null, empty or blank ones.  If nothing was labelled,
+    all other texts are kept as ``und``.
     """
     names, extra = model.languages, ["declared", "host", "suffix"]
     if not names:  # nothing was labelled
-        nothing = {"language": F.lit(UNKNOWN), "probability": F.lit(0.0), "kept": F.lit(False)}
-        return rows.drop("text").withColumns(nothing)
+        visible = F.regexp_like(whole_text("text"), F.lit(VISIBLE))
+        return rows.withColumns({"language": F.lit(UNKNOWN), "probability": F.lit(0.0), "kept": visible}).drop("text")
     rows = rows.withColumn("visible", F.regexp_like(whole_text("text"), F.lit(VISIBLE)))
     scored = staged(score_texts(rows, model), "language-scores")
     scores = [F.element_at("scores", k + 1) for k in range(len(names) + 1)]

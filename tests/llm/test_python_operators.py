@@ -102,6 +102,14 @@ def test_blank_texts_between_others_have_no_language(spark, small_dir):
     assert [r["kept"] for r in found] == [True, False, True, False, False, True]
 
 
+def test_without_labels_every_text_stays(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "one text", None, "s"), (2, " ", None, "s"), (3, "another", None, "s")], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, "und"), (3, "und")]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, small_dir, data_root):
     import corpus_pipeline
 
