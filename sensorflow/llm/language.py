@@ -27,6 +27,8 @@ TRAINING_DOCUMENTS = 4000
 TEXT_WEIGHT = 1 / 3
 # Rows that a prior counts as if seen, with the languages of the level above.
 HOST_ROWS, SUFFIX_ROWS = 20.0, 100.0
+# One labelled text in so many is rarer than the rest.  Halfway from its level to that of unseen trigrams, language ends.
+RARE = 1000
 CHUNK = 1 << 21
 # A character that is no white space.
 VISIBLE = r"(?U)[^\s\x1C-\x1F]"
@@ -53,29 +55,43 @@ def fit_trigrams(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Tr
     """Fit on at most ``documents`` rows with a ``lang``, picked by a hash of ``doc_id``."""
     known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     picked = known.select(F.col("doc_id").alias("picked")).orderBy(F.xxhash64("picked"), "picked").limit(documents)
-    sample = known.join(F.broadcast(picked), F.col("doc_id") == F.col("picked"), "left_semi").select("lang", "text")
+    sample = known.join(F.broadcast(picked), F.col("doc_id") == F.col("picked"), "left_semi")
+    sample = staged(sample.select("lang", "text", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).alias("half")), "language-sample")
 
     def count(batches: Iterator) -> Iterator:
         import pandas as pd
 
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
+            for (lang, half), texts in batch.groupby(["lang", "half"])["text"]:
                 counts = sum(np.bincount(_trigrams(np.frombuffer(_letters(t), np.uint8)), minlength=BUCKETS) for t in texts if t)
                 if not np.isscalar(counts):
                     at = np.flatnonzero(counts)
-                    yield pd.DataFrame({"lang": lang, "bucket": at, "n": counts[at]})
+                    yield pd.DataFrame({"lang": lang, "half": half, "bucket": at, "n": counts[at]})
 
     # The result is bounded by the number of labels times BUCKETS.
-    counted = sample.mapInPandas(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    counted = sample.mapInPandas(count, "lang string, half long, bucket int, n long").groupBy("lang", "half", "bucket").agg(F.sum("n").alias("n"))
     rows = counted.toPandas()
     languages = sorted(rows["lang"].unique())
-    weights = np.full((len(languages) + 1, BUCKETS), 0.5)
-    for k, lang in enumerate(languages):
-        own = rows[rows["lang"] == lang]
-        weights[k, own["bucket"]] += own["n"]
-    logs = np.log(weights / weights.sum(axis=1, keepdims=True))
-    logs[-1] = logs.min() - 1  # any text at all speaks for some language
-    return TrigramModel(languages, logs.astype(np.float32))
+
+    def fitted(rows, none: float) -> TrigramModel:
+        weights = np.full((len(languages) + 1, BUCKETS), 0.5)
+        for k, lang in enumerate(languages):
+            own = rows[rows["lang"] == lang]
+            np.add.at(weights[k], own["bucket"].to_numpy(), own["n"].to_numpy())
+        logs = np.log(weights / weights.sum(axis=1, keepdims=True))
+        logs[-1] = none
+        return TrigramModel(languages, logs.astype(np.float32))
+
+    # How likely a trigram is on average in labelled texts, each half judged by the other.  The last score counts trigrams.
+    levels = []
+    for half in (0, 1) if languages else ():
+        scores = score_texts(sample.where(F.col("half") == half).select("text"), fitted(rows[rows["half"] != half], -1.0)).collect()
+        levels += [max(r["scores"][:-1]) / -r["scores"][-1] for r in scores if r["scores"][-1]]
+    model = fitted(rows, 0.0)
+    if levels:
+        unseen = model.weights[:-1].min(axis=1).max()
+        model.weights[-1] = (np.quantile(levels, 1 / RARE) + unseen) / 2
+    return model
 
 
 def score_texts(texts: DataFrame, model: TrigramModel) -> DataFrame:
@@ -111,8 +127,8 @@ def identify(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """Add ``language``, its ``probability`` and ``kept`` to rows of ``text``, ``declared``, ``host`` and ``suffix``.
 
     Other columns pass through; ``text`` does not.  Missing evidence, null or
-    empty, is left out of the sum.  ``language`` is ``und`` and ``kept`` false only for
-    texts without anything to go by: null, empty or blank ones.  If nothing was labelled,
+    empty, is left out of the sum.  ``language`` is ``und`` and ``kept`` false for
+    blank texts and those whose trigrams are rarer than in nearly all labelled texts.  If nothing was labelled,
     all other texts are kept as ``und``.
     """
     names, extra = model.languages, ["declared", "host", "suffix"]

@@ -110,6 +110,15 @@ def test_without_labels_every_text_stays(spark):
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(1, "und"), (3, "und")]
 
 
+def test_texts_in_no_known_language_are_rejected(spark, small_dir):
+    model = language.fit_trigrams(spark.read.parquet(os.path.join(small_dir, "documents.parquet")))
+    rng = random.Random(3)
+    # Made up for the test: encoded data and a language without labels.
+    texts = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=400)), "Съешь же ещё этих мягких французских булок", "the and of that"]
+    rows = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], "id int, text string, declared string, host string, suffix string")
+    assert [r["kept"] for r in language.identify(rows, model).orderBy("id").collect()] == [False, False, True]
+
+
 def test_pipeline_keeps_one_of_each_group(spark, small_dir, data_root):
     import corpus_pipeline
 
