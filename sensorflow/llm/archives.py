@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.common import join_side, staged, whole_text
-from sensorflow.session import new_run_dir
+from sensorflow.session import new_run_dir, ship_package
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.csv"
 # Records of equal payloads of at least this many bytes point to one of them.
@@ -214,19 +214,21 @@ def read_records(ranges: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives, read every record back and report its payload.
 
-    A revisit's payload is that of the response it refers to.
+    A revisit's payload is that of the response it refers to.  Rows that repeat a page
+    are reported once each.
     """
+    ship_package(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
     records = read_records(list_records(write_archives(pages)))
     narrow = staged(
         records.select(
             F.col("page_id").cast("long").alias("page_id"), "record_type", F.col("refers_to").cast("long").alias("refers_to"),
-            F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         ),
         "archive-records",
     )
     responses = narrow.where("record_type = 'response'")
-    revisits = narrow.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
-    whole = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = narrow.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to", "payload_digest")
+    whole = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return responses.select(*columns).unionByName(revisits.join(whole, "refers_to").select(*columns))
+    return responses.select(*columns).unionByName(revisits.join(whole, ["refers_to", "payload_digest"]).select(*columns))

@@ -33,11 +33,20 @@ def join_side(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
-def slices(batches: Iterator, rows: int = 500) -> Iterator:
-    """Arrow batches in smaller ones, so that what is computed from one stays small."""
+def slices(batches: Iterator, rows: int = 500, size: int | None = None) -> Iterator:
+    """Arrow batches in smaller ones, so that what is computed from one stays small: of ``size`` bytes at most, or one row."""
+
+    def halves(part) -> Iterator:
+        if size and part.num_rows > 1 and part.nbytes > size:
+            middle = part.num_rows // 2
+            yield from halves(part.slice(0, middle))
+            yield from halves(part.slice(middle))
+        else:
+            yield part
+
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+            yield from halves(batch.slice(at, rows))
 
 
 def whole_text(column: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorflow.llm.common import WHITE_SPACE, whole_text
 
 SAMPLES = 32
+_LENGTH = (1 << 31) - 1
 DIGITS = 8  # hexadecimal digits of a fingerprint that each sample fills
 
 
@@ -45,8 +46,8 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text", carr
     key, the smallest samples of all of them count.
     """
     words = F.split(F.trim(F.regexp_replace(whole_text(text), WHITE_SPACE, " ")), " ")
-    # A word's number is its hash, whose lowest six bits hold its length.  Sorted, equal words form runs.
-    number = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(~63).bitwiseOR(F.least(F.length(w), F.lit(63)).cast("long")))
+    # A word's number is its hash, whose lowest 31 bits hold its length.  Sorted, equal words form runs.
+    number = F.transform(words, lambda w: F.xxhash64(w).bitwiseAND(~_LENGTH).bitwiseOR(F.length(w).cast("long")))
     rows = texts.select(*keys, *carry, F.array_sort(number).alias("w"))
     starts = F.filter(F.sequence(F.lit(1), F.size("w")), lambda i: (i == 1) | (F.get("w", i - 1) != F.get("w", i - 2)))
     rows = rows.withColumn("at", starts)
@@ -56,7 +57,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text", carr
         return F.struct(F.get("w", at - 1).alias("word"), (end - at).alias("n"))
 
     bags = rows.select(*keys, *carry, F.explode(F.transform("at", weighed)).alias("b")).select(*keys, *carry, "b.word", "b.n")
-    weight = F.greatest(F.col("n") * F.col("word").bitwiseAND(63), F.lit(1))
+    weight = F.greatest(F.col("n") * F.col("word").bitwiseAND(_LENGTH), F.lit(1))
     bags = bags.withColumn("log_weight", F.ln(weight.cast("double")))
     kept = [F.first(c).alias(c) for c in carry]
     lowest = bags.groupBy(*keys).agg(*[F.min(_sample(i)).alias(f"s{i}") for i in range(samples)], *kept)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from sensorflow.llm.common import join_side, read_documents, slices, staged, whole_text
+from sensorflow.session import ship_package
 
 BUCKETS = 1 << 16
 # Labelled documents the trigram model is fitted on, chosen by a hash of their ids.
@@ -199,6 +200,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     Rows have either ``doc_id`` or ``page_id``.
     """
     docs = read_documents(spark, folder)
+    ship_package(spark)
     pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
     model = fit_trigrams(docs)
     rows = document_evidence(docs).unionByName(page_evidence(pages), allowMissingColumns=True)

@@ -33,17 +33,19 @@ from sensorflow.llm.suffixes import common_prefixes, suffix_array
 LENGTH = 100
 ANCHOR = 50
 # Bytes of text under one suffix array.
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 600_000
 # Different regions of one anchor above which their strings are compared by hash.
-MANY_REGIONS = 10_000
-_CHUNK = 1 << 22
+MANY_REGIONS = 4_000
+_CHUNK = 1 << 18
+_SLICE_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
 
-def text_hash(data: bytes) -> int:
+def text_hash(data: bytes) -> bytes:
+    """128 bits that stand for a whole text."""
     import xxhash
 
-    return int(np.uint64(xxhash.xxh3_64_intdigest(data)).astype(np.int64))
+    return xxhash.xxh3_128_digest(data)
 
 
 def regions(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,18 +77,18 @@ def _all_regions(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             data = [(t.as_py() or "").encode() for t in batch.column("text")]
             own = [regions(d) for d in data]
             columns = [np.concatenate(c) for c in zip(*own)] if own else [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.int32)]
             items = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "start", "strings"])
             ends = np.cumsum([0, *(len(o[0]) for o in own)]).astype(np.int32)
-            sizes, hashes = pa.array(map(len, data), pa.int64()), pa.array(map(text_hash, data), pa.int64())
+            sizes, hashes = pa.array(map(len, data), pa.int64()), pa.array(map(text_hash, data), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sizes, hashes, pa.ListArray.from_arrays(ends, items)], ["doc_id", "n_bytes", "text_id", "regions"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     region = "struct<anchor: long, content: long, start: long, strings: int>"
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {id_type}, n_bytes long, text_id long, regions array<{region}>")
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {id_type}, n_bytes long, text_id binary, regions array<{region}>")
 
 
 def repeated_strings(texts: list[bytes], order: np.ndarray) -> list[tuple[int, int, int]]:
@@ -128,7 +130,7 @@ def _compare(shards: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns], ["rank", "start", "end"])
 
         rows, size = [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "rank", "start", "bytes"))):
                 if size >= SHARD_BYTES and row[0] != rows[-1][0]:
                     yield repeats(rows)
@@ -149,7 +151,7 @@ def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFr
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             rows = []
             for text, text_id, rank, items in zip(*(batch.column(c) for c in ("text", "text_id", "rank", "items"))):
                 data = (text.as_py() or "").encode()
@@ -173,7 +175,7 @@ def _later_strings(regions: DataFrame) -> DataFrame:
     def split(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             found = []
             for rank, start, part in zip(*(batch.column(c).to_pylist() for c in ("rank", "start", "bytes"))):
                 at = np.arange(len(part) - LENGTH + 1)
@@ -195,7 +197,7 @@ def covered_spans(docs: DataFrame) -> DataFrame:
     # Texts in the order of their first document: a number that stands for both in all that follows.
     texts = rows.groupBy("text_id").agg(F.min(F.struct("doc_id")).alias("first")).select("text_id", F.col("first.doc_id").alias("first_id"))
     texts = staged(ranked(texts, F.col("first_id"), F.col("text_id"), name="substring-order"), "substring-texts")
-    side = join_side(texts.withColumnRenamed("text_id", "own_text"), 48)
+    side = join_side(texts.withColumnRenamed("text_id", "own_text"), 64)
     placed = rows.join(side, F.col("text_id") == F.col("own_text"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
 
@@ -246,7 +248,7 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=_SLICE_BYTES):
             out = []
             for text, cuts in zip(batch.column("text"), batch.column("cuts")):
                 data, gone = (text.as_py() or "").encode(), []

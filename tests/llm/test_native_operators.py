@@ -157,3 +157,14 @@ def test_fingerprints_estimate_weighted_similarity(spark):
 @pytest.mark.parametrize("run", [line_dedup.drop_repeated_lines, lambda d: fingerprints.fingerprints(d, ["doc_id"])])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_words_keep_their_weight(spark):
+    """A word of 6000 letters outweighs 30 short ones, so texts that share it are alike and others are not."""
+    words = [f"w{i}" for i in range(90)]
+    texts = {1: ["x" * 6000, *words[:30]], 2: ["x" * 6000, *words[30:60]], 3: ["y" * 6000, *words[:30]]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(docs, ["doc_id"]).collect()}
+    pairs = spark.createDataFrame([(found[1], found[2], found[3])], "a string, b string, c string")
+    with_it, without = pairs.select(fingerprints.likeness("a", "b"), fingerprints.likeness("a", "c")).first()
+    assert with_it > 0.8 and without < 0.2

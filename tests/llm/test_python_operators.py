@@ -130,3 +130,12 @@ def test_pipeline_keeps_one_of_each_group(spark, small_dir, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
         assert docs.count() == 0
+
+
+def test_repeated_pages_are_reported_once_each(spark, tmp_path):
+    big = "<p>copy</p>" * 200
+    rows = [(1, "http://a.example/", big), (2, "http://b.example/", big), (2, "http://b.example/", big), (3, "http://c.example/", None), (3, "http://c.example/", None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = archives.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r["page_id"], r["payload_bytes"]) for r in got) == sorted((i, len(h or "")) for i, _, h in rows)
+    assert {r["payload_digest"] for r in got} == {hashlib.sha1((h or "").encode()).hexdigest() for *_, h in rows}
