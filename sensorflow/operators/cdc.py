@@ -317,21 +317,3 @@ def state_table(events: DataFrame) -> DataFrame:
         "gateway_id", "site_code", "status", "level", "firmware", "note", "updated_at",
         F.col("change_seq").alias("last_change_seq"),
     )
-
-
-def latest_state_version(state_dir: str, before_batch: int | None) -> str:
-    """Folder of the newest stored state version, below ``before_batch`` when given."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[1:])
-            if before_batch is None or n < before_batch:
-                versions.append(n)
-    return f"{state_dir}/v{max(versions)}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.session import new_run_dir
+from sensorflow.sinks.versions import latest_version
 from sensorflow.sources.tables import CHANGE_LOG, GATEWAY_SNAPSHOT, TOPIC_LOG, read_table, read_table_stream
 from sensorflow.streaming import jobs
 
@@ -18,7 +19,7 @@ def stream_delayed_counts_per_minute(spark: SparkSession, folder: str) -> DataFr
     root = new_run_dir(spark, "delayed-per-minute")
     q = jobs.start_delayed_counts_per_minute(read_table_stream(spark, folder, TOPIC_LOG), f"{root}/table", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return latest_version(spark, f"{root}/table")
 
 
 def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "device-last-seen")
     q = jobs.start_device_last_seen(read_table_stream(spark, folder, TOPIC_LOG), f"{root}/table", f"{root}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return latest_version(spark, f"{root}/table")
 
 
 def stream_gateway_current_state(spark: SparkSession, folder: str) -> DataFrame:

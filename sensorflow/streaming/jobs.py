@@ -1,15 +1,17 @@
 """Continuously running jobs over the topic log and the change feed.
 
 Each job is a Structured Streaming query with a checkpoint, so a restart picks
-up from its last committed micro-batch.  Aggregating jobs keep their result in
-a stored table rewritten per micro-batch (``complete`` mode through
-``foreachBatch``), so the table is whole after every batch and a replayed batch
-writes the same table again.  No job uses a watermark to drop late records.
+up from its last committed micro-batch.  Jobs that keep a result merge every
+micro-batch into what the one before stored and write a new version of the
+table, so readers always find a whole one and a replayed batch writes the same
+version again.  No job uses a watermark to drop late records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,55 +20,60 @@ from sensorflow.operators import cdc
 from sensorflow.operators.collect import expand_message
 from sensorflow.operators.records import RECORD_KEY, flagged_records
 from sensorflow.sinks.once import unwritten
+from sensorflow.sinks.versions import latest_version, version_path
+
 
+def _start_totals(
+    records: DataFrame, measured: Callable[[DataFrame], DataFrame], keys: list[str], totals: dict[str, Column],
+    table_dir: str, checkpoint: str, once: bool,
+) -> StreamingQuery:
+    """Keep ``totals`` per ``keys`` over all records of a stream, each counted once.
 
-def _complete_to_table(agg: DataFrame, table_dir: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Write the whole aggregate to ``table_dir`` after every micro-batch."""
+    ``measured`` turns records into rows with the keys and the totals' columns; totals
+    of totals must be totals again, so that a micro-batch only reads its own records.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        fresh = unwritten(batch, batch_id, RECORD_KEY, f"{checkpoint.rstrip('/')}/counted-records")
+        rows = measured(fresh).groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+        before = latest_version(batch.sparkSession, table_dir, batch_id)
+        if before is not None:
+            rows = rows.unionByName(before).groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+        rows.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-def delayed_counts_per_minute(records: DataFrame) -> DataFrame:
-    """Per topic and event-time minute: records and delayed records.
-
-    Copies of a record are dropped by key; the key state has no expiry, so a
-    copy is recognised however late it arrives and no record is ever dropped.
-    """
-    df = flagged_records(records, fields=()).select(*RECORD_KEY, "event_ms", "delayed").dropDuplicates(RECORD_KEY)
-    minute = F.window(ms_to_timestamp(F.col("event_ms")), "1 minute")
-    return df.groupBy("topic", minute.alias("w")).agg(
-        F.count("*").alias("records"), F.count_if("delayed").alias("delayed")
-    )
+def start_delayed_counts_per_minute(records: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Per topic and event-time minute: records and delayed records."""
 
+    def measured(batch: DataFrame) -> DataFrame:
+        minute = F.date_trunc("minute", ms_to_timestamp(F.col("event_ms")))
+        rows = flagged_records(batch, fields=())
+        return rows.select("topic", minute.alias("window_start"), F.lit(1).alias("records"), F.col("delayed").cast("int").alias("delayed"))
 
-def start_delayed_counts_per_minute(records: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    agg = delayed_counts_per_minute(records).select(
-        "topic", F.col("w.start").alias("window_start"), "records", "delayed"
-    )
-    return _complete_to_table(agg, table_dir, checkpoint, once)
+    totals = {"records": F.sum("records"), "delayed": F.sum("delayed")}
+    return _start_totals(records, measured, ["topic", "window_start"], totals, table_dir, checkpoint, once)
 
 
-def device_last_seen(records: DataFrame) -> DataFrame:
+def start_device_last_seen(records: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running per-device state: records, delayed ones, last arrival and last event time."""
-    df = flagged_records(records, fields=("device_id",)).select(
-        *RECORD_KEY, "device_id", "delayed", "broker_ts", "event_ms", "event_from_payload"
-    )
-    df = df.dropDuplicates(RECORD_KEY).where(F.col("device_id").isNotNull())
-    return df.groupBy("device_id").agg(
-        F.count("*").alias("records"),
-        F.count_if("delayed").alias("delayed"),
-        F.max("broker_ts").alias("last_arrival"),
-        F.max(F.when(F.col("event_from_payload"), F.col("event_ms"))).alias("last_event_ms"),
-    )
 
+    def measured(batch: DataFrame) -> DataFrame:
+        own_time = F.when(F.col("event_from_payload"), F.col("event_ms"))
+        rows = flagged_records(batch, fields=("device_id",)).where(F.col("device_id").isNotNull())
+        return rows.select(
+            "device_id", F.lit(1).alias("records"), F.col("delayed").cast("int").alias("delayed"),
+            F.col("broker_ts").alias("last_arrival"), own_time.alias("last_event_ms"),
+        )
 
-def start_device_last_seen(records: DataFrame, table_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    return _complete_to_table(device_last_seen(records), table_dir, checkpoint, once)
+    totals = {
+        "records": F.sum("records"), "delayed": F.sum("delayed"),
+        "last_arrival": F.max("last_arrival"), "last_event_ms": F.max("last_event_ms"),
+    }
+    return _start_totals(records, measured, ["device_id"], totals, table_dir, checkpoint, once)
 
 
 def start_gateway_state(
@@ -82,8 +89,7 @@ def start_gateway_state(
     cdc.last_events(snapshot, None).write.mode("overwrite").parquet(f"{state_dir}/v-1")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
-        previous = sess.read.parquet(cdc.latest_state_version(state_dir, batch_id))
+        previous = latest_version(batch.sparkSession, state_dir, batch_id)
         merged = cdc.merge_events(previous, cdc.last_events(None, batch))
         merged.write.mode("overwrite").parquet(f"{state_dir}/v{batch_id}")
 
@@ -94,7 +100,7 @@ def start_gateway_state(
 
 def read_gateway_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current gateway table from the latest stored state."""
-    return cdc.state_table(spark.read.parquet(cdc.latest_state_version(state_dir, None)))
+    return cdc.state_table(latest_version(spark, state_dir))
 
 
 def first_deliveries(records: DataFrame, remembered: DataFrame | None, span_ms: int) -> DataFrame:
