@@ -13,12 +13,14 @@ rest does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions import json as J
 from sensorflow.functions.time import ms_to_timestamp
-from sensorflow.operators.sequences import running_max, running_sum
+from sensorflow.operators.sequences import running_max
 
 WATCHED_DB = "scada_db"
 WATCHED_TABLE = "gateway_metadata"
@@ -149,95 +151,87 @@ def _with_event_json(events: DataFrame) -> DataFrame:
     return events.withColumn("event_json", F.to_json(event))
 
 
-def _set_events(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Row versions: the snapshot rows and every c, u, r change with an after image."""
-    snap = snapshot.select(
-        F.lit(SNAPSHOT_POSITION).cast("bigint").alias("position"),
-        F.lit(None).cast("bigint").alias("change_seq"),
-        F.col("updated_at").alias("valid_from"),
-        *[F.col(c) for c in IMAGE_COLUMNS],
-    )
-    sets = changes.where(F.col("op").isin("c", "u", "r") & F.col("after").isNotNull()).select(
-        F.col("change_seq").alias("position"),
-        "change_seq",
-        F.col("captured_at").alias("valid_from"),
-        *image_columns(F.col("after")),
-    )
-    return snap.unionByName(sets).where(F.col("gateway_id").isNotNull())
-
+def row_events(change_log: DataFrame) -> DataFrame:
+    """What each valid change does to the table, read from its envelope once.
 
-def _deletes(changes: DataFrame) -> DataFrame:
-    return changes.where((F.col("op") == "d") & F.col("key_gateway_id").isNotNull()).select(
-        F.col("key_gateway_id").alias("gateway_id"), F.col("change_seq").alias("position"), "captured_at"
+    Columns: ``position`` (the change_seq), ``at`` (capture time), ``kind`` and the row's
+    columns.  A c, u or r with an after image is a ``set``; a d is a ``delete`` of its
+    gateway; a t is a ``truncate``, without a gateway.  Other changes do nothing.
+    """
+    after = F.col("after")
+    kind = (
+        F.when(F.col("op").isin("c", "u", "r") & after.isNotNull(), "set").when(F.col("op") == "d", "delete").when(F.col("op") == "t", "truncate")
     )
+    changes = valid_changes(change_log).withColumn("kind", kind)
+    image = changes.select(F.col("change_seq").alias("position"), F.col("captured_at").alias("at"), "kind", "key_gateway_id", F.struct(*image_columns(after)).alias("row"))
+    gateway = F.when(F.col("kind") == "set", F.col("row.gateway_id")).when(F.col("kind") == "delete", F.col("key_gateway_id"))
+    row = [F.when(F.col("kind") == "set", F.col(f"row.{c}")).alias(c) for c in IMAGE_COLUMNS if c != "gateway_id"]
+    events = image.select("position", "at", "kind", gateway.alias("gateway_id"), *row)
+    return events.where((F.col("kind") == "truncate") | (F.col("kind").isNotNull() & F.col("gateway_id").isNotNull()))
 
 
-def next_truncate(changes: DataFrame) -> DataFrame:
-    """For every change position, and the snapshot's, the first truncate that follows it.
+def snapshot_rows(snapshot: DataFrame) -> DataFrame:
+    """The snapshot's rows as events before every change.  Columns as in ``row_events``."""
+    position = F.lit(SNAPSHOT_POSITION).cast("bigint").alias("position")
+    return snapshot.where(F.col("gateway_id").isNotNull()).select(position, F.col("updated_at").alias("at"), F.lit("set").alias("kind"), *IMAGE_COLUMNS)
 
-    Columns: position, trunc_seq, trunc_at (NULL when no truncate follows).
-    The log is walked in reverse order in blocks, so no single task holds it.
-    """
-    spark = changes.sparkSession
-    origin = spark.createDataFrame([(SNAPSHOT_POSITION,)], "position bigint").select(
-        "position", F.lit(False).alias("is_trunc"), F.lit(None).cast("timestamp").alias("captured_at")
-    )
-    seqs = changes.select(
-        F.col("change_seq").alias("position"), (F.col("op") == "t").alias("is_trunc"), "captured_at"
-    ).unionByName(origin)
-    seqs = seqs.withColumn("neg", -F.col("position")).withColumn(
-        "val", F.when(F.col("is_trunc"), F.struct((-F.col("position")).alias("neg"), F.col("captured_at").alias("at")))
-    )
-    out = running_max(seqs, [], "neg", "val", "nt", SEQ_BLOCK, inclusive=False)
-    return out.select("position", (-F.col("nt.neg")).alias("trunc_seq"), F.col("nt.at").alias("trunc_at"))
 
+def _with_next_event(rows: DataFrame) -> DataFrame:
+    """Attach to every row event its gateway's ``next_event`` and ``version``, the number of its versions so far.
 
-def _with_next_truncate(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach ``trunc_seq``/``trunc_at`` by position.
-
-    Every snapshot row shares one position, so it takes the single snapshot
-    lookup row by broadcast; change rows join by their own position.
+    A gateway's events are cut into blocks of positions, so that one that changes all
+    the time is read by many tasks; a row per block carries both values across.
     """
-    snap_row = F.broadcast(lookup.where(F.col("position") == SNAPSHOT_POSITION))
-    snap = df.where(F.col("position") == SNAPSHOT_POSITION).join(snap_row, "position", "left")
-    rest = df.where(F.col("position") != SNAPSHOT_POSITION).join(
-        lookup.where(F.col("position") != SNAPSHOT_POSITION), "position", "left"
-    )
-    return snap.unionByName(rest)
+    rows = rows.withColumn("_block", F.floor(F.col("position") / SEQ_BLOCK))
+    event, is_version = F.struct("position", "at"), (F.col("kind") == "set").cast("int")
+    inside = Window.partitionBy("gateway_id", "_block").orderBy("position")
+    so_far = F.sum(is_version).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    found = rows.withColumn("_next", F.lead(event).over(inside)).withColumn("_so_far", so_far)
+    blocks = rows.groupBy("gateway_id", "_block").agg(F.min(event).alias("_first"), F.sum(is_version).alias("_versions"))
+    by_block = Window.partitionBy("gateway_id").orderBy("_block")
+    earlier = F.sum("_versions").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select("gateway_id", "_block", F.lead("_first").over(by_block).alias("_later"), F.coalesce(earlier, F.lit(0)).alias("_before"))
+    found = found.join(blocks, ["gateway_id", "_block"])
+    found = found.withColumn("next_event", F.coalesce("_next", "_later")).withColumn("version", (F.col("_before") + F.col("_so_far")).cast("int"))
+    return found.drop("_block", "_next", "_so_far", "_later", "_before")
+
+
+def _with_next_truncate(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """Attach ``next_truncate``, the position and time of the first truncate after each version.
+
+    Versions and truncates are walked together in reverse order in blocks, so no
+    single task holds them all.  The snapshot's versions come last, in blocks of their own.
+    """
+    last = 1 + F.pmod("gateway_id", F.lit(1024)) * SEQ_BLOCK
+    cuts = events.where("kind = 'truncate'").select("position", F.struct((-F.col("position")).alias("neg"), "position", "at").alias("cut"))
+    rows = versions.unionByName(cuts, allowMissingColumns=True)
+    rows = rows.withColumn("neg", F.when(F.col("position") == SNAPSHOT_POSITION, last).otherwise(-F.col("position")))
+    return running_max(rows, [], "neg", "cut", "next_truncate", SEQ_BLOCK, inclusive=False).where("cut is null")
 
 
-def state_history(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Every version of every gateway with its validity interval.
+def history_of_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Every version of every gateway with its validity interval, from the snapshot and the ``row_events`` of all changes.
 
     A version ends at the next version or delete of its gateway, or at the
     next truncate, whichever comes first in change order; NULL while current.
+    The events are read four times, so give them stored.
     """
-    changes = valid_changes(change_log)
-    versions = _set_events(snapshot, changes)
-    deletes = _deletes(changes)
-    seq_rows = versions.select(
-        "gateway_id", "position", F.lit(True).alias("is_version"), F.col("valid_from").alias("at")
-    ).unionByName(deletes.select("gateway_id", "position", F.lit(False).alias("is_version"), F.col("captured_at").alias("at")))
-    # The next event of the same gateway, found by scanning positions in reverse.
-    seq_rows = seq_rows.withColumn("neg", -F.col("position")).withColumn(
-        "val", F.struct((-F.col("position")).alias("neg"), F.col("at"))
-    )
-    nxt = running_max(seq_rows, ["gateway_id"], "neg", "val", "nx", SEQ_BLOCK, inclusive=False)
-    nxt = nxt.where("is_version").select(
-        "gateway_id", "position", (-F.col("nx.neg")).alias("next_pos"), F.col("nx.at").alias("next_at")
-    )
-    df = versions.join(nxt, ["gateway_id", "position"])
-    df = _with_next_truncate(df, next_truncate(changes))
-    ends_at_truncate = F.col("trunc_seq").isNotNull() & (F.col("next_pos").isNull() | (F.col("trunc_seq") < F.col("next_pos")))
-    df = df.withColumn("valid_to", F.when(ends_at_truncate, F.col("trunc_at")).otherwise(F.col("next_at")))
-    # Version numbers: a running count of the gateway's versions in position order.
-    df = running_sum(df.withColumn("_one", F.lit(1)), ["gateway_id"], "position", "_one", "version", SEQ_BLOCK)
-    return df.withColumn("version", F.col("version").cast("int")).select(
-        "gateway_id", "version", "status", "level", "firmware", "site_code", "valid_from", "valid_to", "change_seq",
-        "note", "updated_at", "position",
+    rows = snapshot_rows(snapshot).unionByName(events.where("kind <> 'truncate'"))
+    df = _with_next_truncate(_with_next_event(rows).where("kind = 'set'"), events)
+    following, cut = F.col("next_event"), F.col("next_truncate")
+    truncated = cut.isNotNull() & (following.isNull() | (cut["position"] < following["position"]))
+    return df.select(
+        "gateway_id", "version", "status", "level", "firmware", "site_code", F.col("at").alias("valid_from"),
+        F.when(truncated, cut["at"]).otherwise(following["at"]).alias("valid_to"),
+        F.when(F.col("position") != SNAPSHOT_POSITION, F.col("position")).alias("change_seq"), "note", "updated_at", "position",
     )
 
 
+def state_history(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
+    """Every version of every gateway with its validity interval, from the snapshot and the change log."""
+    return history_of_events(snapshot, row_events(change_log))
+
+
 def current_state(snapshot: DataFrame, change_log: DataFrame) -> DataFrame:
     """The gateway table after applying every valid change to the snapshot.
 
@@ -258,42 +252,10 @@ def last_events(snapshot: DataFrame | None, change_log: DataFrame | None) -> Dat
     """Each gateway's last event (version or delete) and the last truncate, from a snapshot and/or changes."""
     parts = []
     if snapshot is not None:
-        parts.append(
-            snapshot.select(
-                "gateway_id",
-                F.lit(SNAPSHOT_POSITION).cast("bigint").alias("position"),
-                F.lit("set").alias("kind"),
-                F.lit(None).cast("bigint").alias("change_seq"),
-                *[F.col(c) for c in IMAGE_COLUMNS if c != "gateway_id"],
-            )
-        )
+        parts.append(snapshot_rows(snapshot).withColumn("change_seq", F.lit(None).cast("bigint")))
     if change_log is not None:
-        changes = valid_changes(change_log)
-        sets = _set_events(snapshot.limit(0) if snapshot is not None else _empty_snapshot(change_log), changes)
-        parts.append(sets.select("gateway_id", "position", F.lit("set").alias("kind"), "change_seq",
-                                 *[c for c in IMAGE_COLUMNS if c != "gateway_id"]))
-        dels = _deletes(changes)
-        parts.append(dels.select("gateway_id", "position", F.lit("delete").alias("kind"),
-                                 F.col("position").alias("change_seq"),
-                                 *[F.lit(None).cast(t).alias(c) for c, t in _IMAGE_TYPES]))
-        truncs = changes.where(F.col("op") == "t").select(
-            F.lit(None).cast("bigint").alias("gateway_id"), F.col("change_seq").alias("position"),
-            F.lit("truncate").alias("kind"), F.col("change_seq"),
-            *[F.lit(None).cast(t).alias(c) for c, t in _IMAGE_TYPES])
-        parts.append(truncs)
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
-    return _reduce_events(events)
-
-
-_IMAGE_TYPES = [("site_code", "string"), ("status", "string"), ("level", "double"), ("firmware", "string"),
-                ("note", "string"), ("updated_at", "timestamp")]
-
-
-def _empty_snapshot(like: DataFrame) -> DataFrame:
-    schema = "gateway_id bigint, site_code string, status string, level double, firmware string, note string, updated_at timestamp"
-    return like.sparkSession.createDataFrame([], schema)
+        parts.append(row_events(change_log).withColumn("change_seq", F.col("position")))
+    return _reduce_events(reduce(DataFrame.unionByName, parts))
 
 
 def _reduce_events(events: DataFrame) -> DataFrame:

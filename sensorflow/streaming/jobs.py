@@ -79,19 +79,28 @@ def start_device_last_seen(records: DataFrame, table_dir: str, checkpoint: str,
 def start_gateway_state(
     spark: SparkSession, snapshot: DataFrame, changes: DataFrame, state_dir: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Keep the gateway table current from the change stream, merging each micro-batch by gateway_id.
+    """Keep the gateway table current from the change stream, starting from its snapshot."""
+    return follow_gateway_changes(cdc.last_events(snapshot, None), changes, state_dir, checkpoint, once)
+
+
+def follow_gateway_changes(
+    start: DataFrame, changes: DataFrame, state_dir: str, checkpoint: str, once: bool = True,
+    wanted: Callable[[DataFrame], DataFrame] = lambda events: events,
+) -> StreamingQuery:
+    """Merge each micro-batch of changes by gateway_id into the stored state, which begins with ``start``.
 
     The stored state holds each gateway's last event (a version or a delete)
     and the position of the last truncate, in folder ``v<batch>``.  Merging
     keeps the later event per gateway, so a replayed change never overrides a
     newer one and applying the same batch twice leaves the table unchanged.
+    ``wanted`` picks the last events of a micro-batch that count.
     """
-    cdc.last_events(snapshot, None).write.mode("overwrite").parquet(f"{state_dir}/v-1")
+    start.write.mode("overwrite").parquet(version_path(state_dir, -1))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = latest_version(batch.sparkSession, state_dir, batch_id)
-        merged = cdc.merge_events(previous, cdc.last_events(None, batch))
-        merged.write.mode("overwrite").parquet(f"{state_dir}/v{batch_id}")
+        merged = cdc.merge_events(previous, wanted(cdc.last_events(None, batch)))
+        merged.write.mode("overwrite").parquet(version_path(state_dir, batch_id))
 
     writer = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from conftest import rows_of
 from pyspark.sql import functions as F
 
 from sensorflow.operators import cdc
@@ -115,3 +116,22 @@ def test_truncate_removes_everything_before_it(spark):
     hist = {(r.gateway_id, r.version): r.valid_to for r in cdc.state_history(snap, log2).collect()}
     assert hist[(2, 2)] == _ts(4)
     assert hist[(5, 1)] is None
+
+
+def test_copy_while_changing_ends_like_the_current_table(spark, data_root):
+    """Also for rows changed before their part is read, whose change then isn't one that was followed."""
+    from sensorflow.plans import capture, streams
+    from sensorflow.sources.tables import read_table
+
+    for name in ("sf0.001", "odd"):
+        folder = f"{data_root}/{name}"
+        log = read_table(spark, folder, "change_log").select("change_seq", F.unix_micros("captured_at").alias("us")).collect()
+        day = 86_400_000_000
+        start = 1_777_593_600_000_000  # 2026-05-01 UTC
+        noted = [max((r.change_seq for r in log if r.us <= start + k * day), default=-1) for k in range(14)]
+        expected = []
+        for row in capture.gateway_current_state(spark, folder).collect():
+            seq = row.last_change_seq
+            followed = seq is not None and seq > noted[row.gateway_id % 14]
+            expected.append((*row[:-1], seq if followed else None))
+        assert rows_of(streams.copy_gateways_while_changing(spark, folder).collect()) == rows_of(expected)
