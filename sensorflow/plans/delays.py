@@ -15,6 +15,7 @@ from sensorflow.functions import json as J
 from sensorflow.functions.time import DAY_MS, hour_start
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, parse_records, topic_records
 from sensorflow.operators.sequences import running_sum
+from sensorflow.session import stored
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 # Relative rank error of the quantile sketches: 1 / accuracy.
@@ -40,9 +41,10 @@ def delayed_reading_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_unparseable_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Dead letters: records whose payload is not one JSON object, raw text kept."""
+    """The dead-letter table: records whose payload is not one JSON object, raw text kept."""
     df = _records(spark, folder, ["parse_ok", "broker_ts", "payload"])
-    return df.where(~F.col("parse_ok")).select(*RECORD_KEY, "broker_ts", F.col("payload").alias("raw_payload"))
+    dead = df.where(~F.col("parse_ok")).select(*RECORD_KEY, "broker_ts", F.col("payload").alias("raw_payload"))
+    return stored(dead, "dead-letters")
 
 
 def delay_rate_by_topic_hour(spark: SparkSession, folder: str) -> DataFrame:

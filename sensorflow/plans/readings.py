@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.time import HOUR_MS, day_of_ms, hour_start_of_ms, ms_to_timestamp
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, topic_records
 from sensorflow.operators.sequences import previous_value, split_by_gap
+from sensorflow.session import new_run_dir
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 # Event-time width of the blocks a device's history is split into.
@@ -182,7 +183,10 @@ def busiest_devices_approx(spark: SparkSession, folder: str, share: float = 0.01
 
 
 def typed_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parsed record cast to the reading schema, listing present fields that could not be cast."""
+    """Every parsed record cast to the reading schema, listing present fields that could not be cast.
+
+    Records with such fields are also in the table of rejects, ``rejected=true`` below the run's folder.
+    """
     from sensorflow.operators.reading_schema import typed_readings
 
     df = topic_records(
@@ -191,7 +195,7 @@ def typed_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
         DELAY_THRESHOLD_MS,
         (),
     ).where("parse_ok")
-    return typed_readings(df).select(
+    typed = typed_readings(df).select(
         F.col("topic").alias("topic_name"),
         "topic_partition",
         "record_offset",
@@ -202,6 +206,9 @@ def typed_readings_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.col("typed_topic").alias("topic"),
         "cast_errors",
     )
+    path = new_run_dir(spark, "typed-readings")
+    typed.withColumn("rejected", F.size("cast_errors") > 0).write.partitionBy("rejected").parquet(path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
 def stratified_reading_sample(

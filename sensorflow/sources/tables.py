@@ -16,6 +16,7 @@ Readers select columns early so the scan reads only what a job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.session import configure
 
@@ -55,8 +56,24 @@ def read_table_stream(
     reader = spark.readStream.schema(table_schema(spark, folder, name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    import os
-
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).parquet(place.getParent().toString())
     return reader.parquet(path)
+
+
+def read_landing_files(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Posted bodies as a stream of text files, one body each, line breaks included.
+
+    A file is named ``<post_id>.<anything>`` and should be moved into ``folder`` whole.
+    Columns are those of ``landing_posts`` that a file knows: ``post_id``, ``received_at``
+    and ``body``.  With ``archive``, files are moved there once a later micro-batch
+    starts, so that the folder stays short; it must not lie in ``folder``.
+    """
+    configure(spark)
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)\.", 1)
+    received = F.col("_metadata.file_modification_time")
+    return reader.load(folder).select(number.try_cast("bigint").alias("post_id"), received.alias("received_at"), F.col("value").alias("body"))

@@ -1,17 +1,20 @@
 """Once-only delivery, loads side by side, and the tables and files they leave."""
 
+import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators.records import RECORD_KEY
+from sensorflow.operators.records import RECORD_KEY, topic_records
 from sensorflow.plans import loads, requests, streams
 from sensorflow.session import new_run_dir
 from sensorflow.sinks import files, relational
 from sensorflow.sinks.once import BLOCK, unwritten
-from sensorflow.sources.tables import read_table
+from sensorflow.sources.tables import read_landing_files, read_table
+from sensorflow.streaming import jobs
 
 
 def test_memory_of_deliveries_grows_with_gaps_only(spark):
@@ -84,3 +87,40 @@ def test_streamed_totals_equal_one_pass(spark, small_dir):
     per_minute = streams.stream_delayed_counts_per_minute(spark, small_dir)
     total = per_minute.agg(F.sum("records"), F.sum("delayed"), F.count("*"), F.countDistinct("topic", "window_start")).first()
     assert tuple(total)[:2] == (once.count(), once.where("delayed").count()) and total[2] == total[3]
+
+
+def test_landing_files_are_routed_once_through_a_restart(spark, tmp_path):
+    # Bodies made up for the test, one with line breaks.
+    bodies = {1: '{"topic":"a",\n "x":1}', 2: "plain\ntext", 3: '{"topic":"b"}', 4: '{"topic":"a"}', 5: '{"topic":"c"}'}
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    landing.mkdir()
+    for arrivals in ([1, 2], [3, 4], [5]):
+        for i in arrivals:
+            (landing / f"{i}.body").write_text(bodies[i])
+        posts = read_landing_files(spark, str(landing), str(archive))
+        jobs.start_collector(posts, str(tmp_path / "topics"), str(tmp_path / "progress")).awaitTermination()
+    got = sorted((r.post_id, r.topic) for r in jobs.read_topics(spark, str(tmp_path / "topics")).collect())
+    assert got == [(1, "a"), (2, "_unrouted"), (3, "b"), (4, "a"), (5, "c")]
+
+
+def test_discovered_types_match_plain_python(spark, data_root):
+    kinds = {bool: "boolean", int: "number", Decimal: "number", str: "string", list: "array", dict: "object"}
+    order = ["boolean", "number", "string", "array", "object"]
+    folder = f"{data_root}/odd"
+    records = topic_records(read_table(spark, folder, "topic_log"), ["parse_ok", "payload"], fields=()).where("parse_ok").collect()
+    values = defaultdict(list)
+    for r in records:
+        document, _ = json.JSONDecoder(parse_float=Decimal).raw_decode(r.payload.lstrip(" \t\r\n"))
+        for field, value in document.items():
+            if value is not None:
+                values[r.topic, field].append(value)
+    expected = {}
+    for key, found in values.items():
+        counts = Counter(kinds[type(v)] for v in found)
+        kind = min(counts, key=lambda k: (-counts[k], order.index(k)))
+        numbers = [v for v in found if kinds[type(v)] == "number"] if kind == "number" else []
+        whole = all(v == int(v) and -(2**63) <= v < 2**63 for v in numbers)
+        limits = (float(min(numbers)), float(max(numbers))) if numbers else (None, None)
+        expected[key] = (("bigint" if whole else "double") if numbers else kind, counts[kind], len(found) - counts[kind], *limits)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in loads.load_topics_with_discovered_types(spark, folder).collect()}
+    assert got == expected
