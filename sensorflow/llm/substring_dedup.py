@@ -35,7 +35,7 @@ ANCHOR = 50
 # Bytes of text under one suffix array.
 SHARD_BYTES = 600_000
 # Different regions of one anchor above which their strings are compared by hash.
-MANY_REGIONS = 10_000
+MANY_REGIONS = 4_000
 _CHUNK = 1 << 18
 _SLICE_BYTES = 4 << 20
 _PLACE = np.uint64((1 << 24) - 1)
@@ -144,8 +144,8 @@ def _compare(shards: DataFrame) -> DataFrame:
 
 
 def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """``anchor``, ``rank``, ``start`` and ``bytes`` of the ``wanted`` regions."""
-    lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("items"))
+    """``anchor``, ``many``, ``rank``, ``start`` and ``bytes`` of the ``wanted`` regions."""
+    lists = wanted.groupBy("rank").agg(F.collect_list(F.struct("anchor", "many", "start", "strings")).alias("items"))
     lists = lists.join(texts, "rank").select("rank", "text_id", "first_id", "items")
 
     def cut(batches: Iterator) -> Iterator:
@@ -159,14 +159,15 @@ def _cut_regions(docs: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFr
                     continue  # another text of a repeated id
                 for i in items.as_py():
                     part = data[i["start"] : i["start"] + i["strings"] + LENGTH - 1]
-                    rows.append((i["anchor"], rank.as_py(), i["start"], part))
+                    rows.append((i["many"], i["anchor"], rank.as_py(), i["start"], part))
             if rows:
-                *numbers, parts = map(list, zip(*rows))
-                yield pa.RecordBatch.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())], ["anchor", "rank", "start", "bytes"])
+                many, *numbers, parts = map(list, zip(*rows))
+                columns = [pa.array(many), *(pa.array(n, pa.int64()) for n in numbers), pa.array(parts, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["many", "anchor", "rank", "start", "bytes"])
 
     # The lists grow with the texts, so both are shuffled, at any size.
     joined = docs.select("doc_id", "text").join(lists.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")))
-    return joined.select("text", "text_id", "rank", "items").mapInArrow(cut, "anchor long, rank long, start long, bytes binary")
+    return joined.select("text", "text_id", "rank", "items").mapInArrow(cut, "many boolean, anchor long, rank long, start long, bytes binary")
 
 
 def _later_strings(regions: DataFrame) -> DataFrame:
@@ -216,12 +217,13 @@ def covered_spans(docs: DataFrame) -> DataFrame:
     # Different regions with one anchor: compare their strings.
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = kinds.join(several, "anchor").select("anchor", "rank", "start", "strings", (F.col("kinds") > MANY_REGIONS).alias("many"))
-    wanted = staged(wanted, "substring-compared")
-    shards = _cut_regions(docs, wanted.where("not many"), texts).repartition("anchor").sortWithinPartitions("anchor")
+    # Cut once for both ways of comparing, because it shuffles the texts.
+    parted = staged(_cut_regions(docs, wanted, texts), "substring-compared")
+    shards = parted.where("not many").drop("many").repartition("anchor").sortWithinPartitions("anchor")
     spans = repeats.unionByName(_compare(shards))
-    many = wanted.where("many")
+    many = parted.where("many")
     if not many.isEmpty():
-        spans = spans.unionByName(_later_strings(_cut_regions(docs, many, texts)))
+        spans = spans.unionByName(_later_strings(many))
     runs = merged_runs(spans, "rank").join(texts, "rank")
     runs = runs.select(F.col("first_id").alias("doc_id"), "text_id", "runs")
 
