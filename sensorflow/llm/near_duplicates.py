@@ -9,9 +9,9 @@ Two documents link when they share at least 80% of their joint shingles.
    share too few drop out; the others keep their rarest ones, of which linked
    nodes share at least one.  Common passages thus bring no documents together.
 3. Nodes connected by those shingles are searched together.  A query must occur in
-   at least T inverted lists: the short lists are merged and counted, and only
-   candidates that can still reach T are looked up in the long ones by binary
-   search.  Nodes already connected are not compared again.
+   at least T inverted lists: a heap merges the short lists, and only candidates
+   that can still reach T are looked up in the long ones by binary search.  Nodes
+   already connected are not compared again.
 
 Large groups are searched in blocks of bounded size, whose components are then
 joined through some members of each.  Where several components remain, their nodes
@@ -24,6 +24,7 @@ and one block of members at a time.  No pair of documents is ever written.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import merge
 from itertools import groupby
 
 import numpy as np
@@ -42,10 +43,13 @@ BLOCK_SHINGLES = 1_000_000
 DELEGATES = 16
 # Inverted lists longer than this are probed instead of merged.
 LONG_LIST = 32
+# Likely partners that a query is compared with before its lists are merged.
+FIRST_TRIES = 8
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of a text's shingles, A-Z in lower case.
 
@@ -114,43 +118,96 @@ def candidate_groups(rows: DataFrame) -> DataFrame:
     return connected_components(rare.join(firsts, "shingle").select("node", "first").distinct())
 
 
+class Postings:
+    """Inverted lists of the ``sets`` of a block, each read up to a query's own entry.
+
+    Most members of a long list usually end up in one group.  A query of that group
+    reads only the others, so a large group of copies is not read again by each copy.
+    """
+
+    def __init__(self, sets: list[np.ndarray], group: np.ndarray):
+        self.group, sizes = group, np.array([len(s) for s in sets])
+        _, self.lists = np.unique(np.concatenate(sets), return_inverse=True)
+        by_list = np.argsort(self.lists, kind="stable")
+        self.owners = np.repeat(np.arange(len(sets)), sizes)[by_list]
+        self.places = np.empty_like(by_list)
+        self.places[by_list] = np.arange(len(by_list))
+        counts = np.bincount(self.lists)
+        self.heads, self.ends = np.cumsum(counts) - counts, np.cumsum(sizes)
+        self.homes: dict[int, tuple[int, list[int], int]] = {}
+        self.read_to: dict[int, int] = {}
+
+    def before(self, q: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query's lists and where the part before its own entry starts and ends in ``owners``."""
+        mine = slice(self.ends[q] - size, self.ends[q])
+        return self.lists[mine], self.heads[self.lists[mine]], self.places[mine]
+
+    def others(self, at: int, start: int, end: int, own: int) -> list[int] | np.ndarray:
+        """Members of a list from ``start`` to ``end``, mostly without those in the group ``own``."""
+        if end - start <= LONG_LIST:
+            return self.owners[start:end]
+        one, rest, until = self.homes.get(at, (0, [], 0))
+        if end > until:
+            # Each time a list has doubled, see anew which group most of it is in.
+            members = self.owners[start:end]
+            groups, first, times = np.unique(self.group[members], return_index=True, return_counts=True)
+            most = np.argmax(times)
+            one, rest = int(members[first[most]]), members[self.group[members] != groups[most]].tolist()
+            self.homes[at] = one, rest, 2 * end - start
+        else:
+            rest.extend(c for c in self.owners[self.read_to[at] : end].tolist() if self.group[c] != self.group[one])
+        self.read_to[at] = end
+        return rest if self.group[one] == own else self.owners[start:end]
+
+
 def linked_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray) -> list[tuple[int, int]]:
     """Search a block: pairs of ``labels`` that a link between two of its ``sets`` joins.
 
-    ``asks`` marks the sets that are searched for; the others are only found.
+    ``asks`` marks the sets that are searched for; the others are only found.  Each
+    query is compared with the sets before it, the others being first of all.
     """
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    every, at = np.unique(np.concatenate(sets), return_inverse=True)
-    postings = owner[np.argsort(at, kind="stable")]
-    stops = np.cumsum(np.bincount(at, minlength=len(every)))
-    begins, group, found = np.cumsum(sizes) - sizes, labels.copy(), []
-    for q in np.flatnonzero(asks):
-        lists = at[begins[q] : begins[q] + sizes[q]]
-        lengths = stops[lists] - np.where(lists > 0, stops[lists - 1], 0)
+    order = np.argsort(asks, kind="stable")
+    sets, sizes = [sets[i] for i in order], np.array([len(sets[i]) for i in order])
+    names, group = np.unique(labels[order], return_inverse=True)
+    members = dict(enumerate(np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])))
+    index, found = Postings(sets, group), []
+
+    def common(shingles: np.ndarray, c: int) -> int:
+        where = np.searchsorted(sets[c], shingles)
+        return int(np.count_nonzero(sets[c][np.minimum(where, sizes[c] - 1)] == shingles))
+
+    def join(q: int, c: int, both: int) -> None:
+        """Unite the groups of two sets if the ``both`` shingles they have in common are enough."""
+        if 100 * both >= PERCENT * (int(sizes[q] + sizes[c]) - both):
+            small, large = sorted((int(group[q]), int(group[c])), key=lambda g: len(members[g]))
+            found.append((int(names[small]), int(names[large])))
+            group[members[small]] = large
+            members[large] = np.concatenate([members[large], members.pop(small)])
+
+    for q in range(len(sets) - int(np.count_nonzero(asks)), len(sets)):
         wanted = needed(int(sizes[q]))
-        if np.count_nonzero(lengths > 1) < wanted:
+        lists, starts, ends = index.before(q, sizes[q])
+        held = np.flatnonzero(ends > starts)
+        if len(held) < wanted:
+            continue
+        # Sets that often come last before the query are likely to be partners.
+        recent = ends[held] - np.arange(1, FIRST_TRIES + 1)[:, None]
+        last, times = np.unique(index.owners[recent[recent >= starts[held]]], return_counts=True)
+        for c in last[np.argsort(-times, kind="stable")[:FIRST_TRIES]]:
+            if group[c] != group[q]:
+                join(q, c, common(sets[q], c))
+        places = zip(held.tolist(), lists[held].tolist(), starts[held].tolist(), ends[held].tolist())
+        read = [(i, m) for i, at, start, end in places if len(m := index.others(at, start, end, group[q]))]
+        if len(read) < wanted:
             continue
         # The longest lists are set aside, fewer than T of them, so that every result is still met in a short one.
-        order = np.argsort(lengths, kind="stable")
-        aside = min(wanted - 1, int(np.count_nonzero(lengths > LONG_LIST)))
-        short, long = order[: len(order) - aside], order[len(order) - aside :]
-        n = lengths[short]
-        places = np.arange(n.sum()) + np.repeat(stops[lists[short]] - np.cumsum(n), n)
-        met = np.bincount(postings[places], minlength=len(sets))
-        fits = (met >= wanted - aside) & (group != group[q]) & (sizes >= wanted) & (needed(sizes) <= sizes[q])
-        candidates = np.flatnonzero(fits)
-        candidates = candidates[np.argsort(-met[candidates], kind="stable")]
-        probes = sets[q][long]
-        while len(candidates):
-            c = candidates[0]
-            where = np.searchsorted(sets[c], probes)
-            both = int(met[c]) + int(np.count_nonzero(sets[c][np.minimum(where, sizes[c] - 1)] == probes))
-            candidates = candidates[1:]
-            if 100 * both >= PERCENT * (int(sizes[q] + sizes[c]) - both):
-                found.append((int(group[q]), int(group[c])))
-                group[group == group[c]] = group[q]
-                candidates = candidates[group[candidates] != group[q]]
+        read.sort(key=lambda r: len(r[1]))
+        aside = min(wanted - 1, sum(len(m) > LONG_LIST for _, m in read))
+        short, probes = read[: len(read) - aside], sets[q][sorted(i for i, _ in read[len(read) - aside :])]
+        for c, run in groupby(merge(*(np.asarray(m).tolist() for _, m in short))):
+            met = sum(1 for _ in run)
+            if met >= wanted - aside and group[c] != group[q] and sizes[c] >= wanted and needed(sizes[c]) <= sizes[q]:
+                join(q, c, met + common(probes, c))
     return found
 
 
