@@ -39,8 +39,8 @@ def _object_or_null(value: Column) -> Column:
     return F.when(J.variant_type(value).startswith("OBJECT"), value)
 
 
-def parse_changes(change_log: DataFrame) -> DataFrame:
-    """One row per change_seq with the envelope read.
+def parse_changes(change_log: DataFrame, table: str = WATCHED_TABLE) -> DataFrame:
+    """One row per change_seq with the envelope read; ``table`` is the one watched.
 
     Rows repeating a change_seq are redeliveries of the same change, so one
     stands for all.  Adds ``env``, ``is_object``, ``watched``, ``op``,
@@ -52,8 +52,8 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
     env = J.parse_object(F.col("envelope"))
     df = df.withColumn("env", env).withColumn("is_object", F.col("env").isNotNull())
     db = J.as_string(F.try_variant_get(F.col("env"), "$.source.db", "variant"))
-    table = J.as_string(F.try_variant_get(F.col("env"), "$.source.table", "variant"))
-    df = df.withColumn("watched", F.coalesce((db == WATCHED_DB) & (table == WATCHED_TABLE), F.lit(False)))
+    changed = J.as_string(F.try_variant_get(F.col("env"), "$.source.table", "variant"))
+    df = df.withColumn("watched", F.coalesce((db == WATCHED_DB) & (changed == table), F.lit(False)))
     df = df.withColumn("op_value", J.field(F.col("env"), "op"))
     df = df.withColumn("op", J.as_string(F.col("op_value")))
     names = F.create_map(*[F.lit(x) for kv in OPERATIONS.items() for x in kv])
@@ -68,9 +68,9 @@ def parse_changes(change_log: DataFrame) -> DataFrame:
     return df.withColumn("key_gateway_id", F.coalesce(before_id, key_id))
 
 
-def valid_changes(change_log: DataFrame) -> DataFrame:
+def valid_changes(change_log: DataFrame, table: str = WATCHED_TABLE) -> DataFrame:
     """Changes of the watched table with a known operation."""
-    return parse_changes(change_log).where("valid")
+    return parse_changes(change_log, table).where("valid")
 
 
 def dead_letters(change_log: DataFrame) -> DataFrame:
@@ -176,53 +176,59 @@ def snapshot_rows(snapshot: DataFrame) -> DataFrame:
     return snapshot.where(F.col("gateway_id").isNotNull()).select(position, F.col("updated_at").alias("at"), F.lit("set").alias("kind"), *IMAGE_COLUMNS)
 
 
-def _with_next_event(rows: DataFrame) -> DataFrame:
-    """Attach to every row event its gateway's ``next_event`` and ``version``, the number of its versions so far.
+def _with_next_event(rows: DataFrame, key: str) -> DataFrame:
+    """Attach to every row event its key's ``next_event`` and ``version``, the number of its versions so far.
 
-    A gateway's events are cut into blocks of positions, so that one that changes all
+    A key's events are cut into blocks of positions, so that one that changes all
     the time is read by many tasks; a row per block carries both values across.
     """
     rows = rows.withColumn("_block", F.floor(F.col("position") / SEQ_BLOCK))
     event, is_version = F.struct("position", "at"), (F.col("kind") == "set").cast("int")
-    inside = Window.partitionBy("gateway_id", "_block").orderBy("position")
+    inside = Window.partitionBy(key, "_block").orderBy("position")
     so_far = F.sum(is_version).over(inside.rowsBetween(Window.unboundedPreceding, 0))
     found = rows.withColumn("_next", F.lead(event).over(inside)).withColumn("_so_far", so_far)
-    blocks = rows.groupBy("gateway_id", "_block").agg(F.min(event).alias("_first"), F.sum(is_version).alias("_versions"))
-    by_block = Window.partitionBy("gateway_id").orderBy("_block")
+    blocks = rows.groupBy(key, "_block").agg(F.min(event).alias("_first"), F.sum(is_version).alias("_versions"))
+    by_block = Window.partitionBy(key).orderBy("_block")
     earlier = F.sum("_versions").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("gateway_id", "_block", F.lead("_first").over(by_block).alias("_later"), F.coalesce(earlier, F.lit(0)).alias("_before"))
-    found = found.join(blocks, ["gateway_id", "_block"])
+    blocks = blocks.select(key, "_block", F.lead("_first").over(by_block).alias("_later"), F.coalesce(earlier, F.lit(0)).alias("_before"))
+    found = found.join(blocks, [key, "_block"])
     found = found.withColumn("next_event", F.coalesce("_next", "_later")).withColumn("version", (F.col("_before") + F.col("_so_far")).cast("int"))
     return found.drop("_block", "_next", "_so_far", "_later", "_before")
 
 
-def _with_next_truncate(versions: DataFrame, events: DataFrame) -> DataFrame:
+def _with_next_truncate(versions: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """Attach ``next_truncate``, the position and time of the first truncate after each version.
 
     Versions and truncates are walked together in reverse order in blocks, so no
     single task holds them all.  The snapshot's versions come last, in blocks of their own.
     """
-    last = 1 + F.pmod("gateway_id", F.lit(1024)) * SEQ_BLOCK
+    last = 1 + F.pmod(key, F.lit(1024)) * SEQ_BLOCK
     cuts = events.where("kind = 'truncate'").select("position", F.struct((-F.col("position")).alias("neg"), "position", "at").alias("cut"))
     rows = versions.unionByName(cuts, allowMissingColumns=True)
     rows = rows.withColumn("neg", F.when(F.col("position") == SNAPSHOT_POSITION, last).otherwise(-F.col("position")))
     return running_max(rows, [], "neg", "cut", "next_truncate", SEQ_BLOCK, inclusive=False).where("cut is null")
 
 
+def versions(rows: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """The ``set`` events among ``rows`` with their ``version`` number and the time ``valid_to``.
+
+    A version ends at the next set or delete of its ``key``, or at the next truncate
+    among ``events``, whichever comes first in change order; NULL while current.
+    """
+    df = _with_next_truncate(_with_next_event(rows, key).where("kind = 'set'"), events, key)
+    following, cut = F.col("next_event"), F.col("next_truncate")
+    truncated = cut.isNotNull() & (following.isNull() | (cut["position"] < following["position"]))
+    return df.withColumn("valid_to", F.when(truncated, cut["at"]).otherwise(following["at"]))
+
+
 def history_of_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of every gateway with its validity interval, from the snapshot and the ``row_events`` of all changes.
 
-    A version ends at the next version or delete of its gateway, or at the
-    next truncate, whichever comes first in change order; NULL while current.
     The events are read four times, so give them stored.
     """
     rows = snapshot_rows(snapshot).unionByName(events.where("kind <> 'truncate'"))
-    df = _with_next_truncate(_with_next_event(rows).where("kind = 'set'"), events)
-    following, cut = F.col("next_event"), F.col("next_truncate")
-    truncated = cut.isNotNull() & (following.isNull() | (cut["position"] < following["position"]))
-    return df.select(
-        "gateway_id", "version", "status", "level", "firmware", "site_code", F.col("at").alias("valid_from"),
-        F.when(truncated, cut["at"]).otherwise(following["at"]).alias("valid_to"),
+    return versions(rows, events, "gateway_id").select(
+        "gateway_id", "version", "status", "level", "firmware", "site_code", F.col("at").alias("valid_from"), "valid_to",
         F.when(F.col("position") != SNAPSHOT_POSITION, F.col("position")).alias("change_seq"), "note", "updated_at", "position",
     )
 

@@ -65,6 +65,7 @@ def add_reading_fields(df: DataFrame, doc_col: str = "doc", fields: tuple[str, .
     """Typed reading fields read from ``doc``.
 
     ``device_id``: deviceId when a JSON string, as written.
+    ``device_spelling``: deviceId when a JSON string, as written, or a JSON integer, in digits.
     ``temperature``, ``humidity``: JSON numbers, else NULL.
     ``gateway_id``: gatewayId when a JSON integer within 64 bits.
     ``payload_topic``: the payload's own topic when a JSON string.
@@ -72,6 +73,9 @@ def add_reading_fields(df: DataFrame, doc_col: str = "doc", fields: tuple[str, .
     doc = F.col(doc_col)
     readers = {
         "device_id": lambda: J.as_string(J.field(doc, "deviceId")),
+        "device_spelling": lambda: F.coalesce(
+            J.as_string(J.field(doc, "deviceId")), J.as_json_integer(J.field(doc, "deviceId")).cast("string")
+        ),
         "temperature": lambda: J.as_double(J.field(doc, "temperature")),
         "humidity": lambda: J.as_double(J.field(doc, "humidity")),
         "gateway_id": lambda: J.as_json_integer(J.field(doc, "gatewayId")),
