@@ -6,41 +6,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.time import HOUR_MS, floor_ms, ms_to_timestamp
+from sensorflow.operators.components import connected_components
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, topic_records
 from sensorflow.plans.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE
-from sensorflow.session import new_run_dir, shared_dir
+from sensorflow.session import new_run_dir, stored
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 
 def device_gateway_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Devices grouped by the gateways they reported through: connected components of the device-gateway graph.
 
-    Labels propagate as the least gateway id, device to gateway and back,
-    until no device's label changes.  Each round's labels are checkpointed to
-    the shared folder, which cuts the lineage and survives lost executors.
+    A device links the least of its gateways with each of the others, so the
+    components are found among gateways alone, which are far fewer than devices.
     """
-    shared_dir(spark)
     recs = topic_records(
         read_table(spark, folder, TOPIC_LOG), ["device_id", "gateway_id"], DELAY_THRESHOLD_MS, ("device_id", "gateway_id")
     )
-    edges = recs.where(F.col("device_id").isNotNull() & F.col("gateway_id").isNotNull()).select(
-        "device_id", "gateway_id"
-    ).distinct().checkpoint()
-    dev = edges.groupBy("device_id").agg(F.min("gateway_id").alias("label")).checkpoint()
-    while True:
-        gw = edges.join(dev, "device_id").groupBy("gateway_id").agg(F.min("label").alias("label"))
-        new_dev = edges.join(gw, "gateway_id").groupBy("device_id").agg(F.min("label").alias("label")).checkpoint()
-        changed = new_dev.join(dev.withColumnRenamed("label", "old"), "device_id").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        dev = new_dev
-        if done:
-            break
-    gw = edges.join(dev, "device_id").groupBy("gateway_id").agg(F.min("label").alias("label"))
-    sizes = dev.groupBy("label").agg(F.count("*").alias("group_devices"))
-    gws = gw.groupBy("label").agg(F.count("*").alias("group_gateways"))
-    return dev.join(sizes, "label").join(gws, "label").select(
-        "device_id", F.col("label").alias("group_id"), "group_devices", "group_gateways"
-    )
+    edges = stored(recs.where("device_id is not null and gateway_id is not null").select("device_id", "gateway_id").distinct(), "device-gateways")
+    least = edges.groupBy("device_id").agg(F.min("gateway_id").alias("least"))
+    links = edges.join(least, "device_id").select("gateway_id", "least").distinct()
+    groups = connected_components(links).select(F.col("node").alias("least"), F.col("component").alias("group_id"))
+    gateways = groups.groupBy("group_id").agg(F.count("*").alias("group_gateways"))
+    found = least.join(groups, "least")
+    sizes = found.groupBy("group_id").agg(F.count("*").alias("group_devices"))
+    return found.join(sizes, "group_id").join(gateways, "group_id").select("device_id", "group_id", "group_devices", "group_gateways")
 
 
 def _in_range_readings(spark: SparkSession, folder: str) -> DataFrame:

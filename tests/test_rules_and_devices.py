@@ -10,7 +10,7 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from sensorflow.operators.records import topic_records
-from sensorflow.plans import alarms, capture, devices
+from sensorflow.plans import alarms, capture, devices, models
 
 IMAGE = ("gateway_id", "site_code", "status", "level", "firmware", "note", "updated_at")
 TABLES = pytest.mark.parametrize("tables", ["sf0.001", "odd"])
@@ -156,3 +156,23 @@ def test_calibration_drift_equals_a_plain_loop(spark, data_root, tables):
     assert found and found.keys() == differences.keys()
     for key, values in differences.items():
         assert found[key] == (len(values), pytest.approx(sum(values) / len(values), abs=1e-6))
+
+
+@TABLES
+def test_device_groups_equal_a_plain_search(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    near = defaultdict(set)
+    for r in records(spark, folder, "device_id", "gateway_id"):
+        if r.device_id is not None and r.gateway_id is not None:
+            near[r.device_id].add(r.gateway_id)
+            near[r.gateway_id].add(r.device_id)
+    expected, left = [], set(near)
+    while left:
+        group, ahead = set(), [left.pop()]
+        while ahead:
+            group.add(node := ahead.pop())
+            ahead += near[node] - group
+        left -= group
+        gateways = [n for n in group if isinstance(n, int)]
+        expected += [(d, min(gateways), len(group) - len(gateways), len(gateways)) for d in group if isinstance(d, str)]
+    assert expected and rows_of(models.device_gateway_groups(spark, folder).collect()) == rows_of(expected)
