@@ -12,6 +12,9 @@ from sensorflow.plans.readings import HUMIDITY_RANGE, TEMPERATURE_RANGE
 from sensorflow.session import new_run_dir, stored
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
+# Width that the features of the delay risk model are hashed to.
+RISK_FEATURES = 1 << 16
+
 
 def device_gateway_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Devices grouped by the gateways they reported through: connected components of the device-gateway graph.
@@ -92,10 +95,11 @@ def delay_risk_model(spark: SparkSession, folder: str, seed: int = 5) -> DataFra
 
     Records are split by a hash of their key into training (80%) and held-out
     rows; ``held_out`` marks the latter so accuracy can be measured on them.
+    Features are hashed to a fixed width, so the model does not grow with the devices.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.functions import vector_to_array
 
     df = _in_range_readings(spark, folder)
@@ -104,11 +108,7 @@ def delay_risk_model(spark: SparkSession, folder: str, seed: int = 5) -> DataFra
     df = df.withColumn("label", F.col("delayed").cast("double"))
     df = df.withColumn("held_out", F.pmod(F.xxhash64(F.lit(seed), *RECORD_KEY), F.lit(5)) == 0)
     stages = [
-        StringIndexer(inputCol="topic", outputCol="topic_i", handleInvalid="keep"),
-        StringIndexer(inputCol="device", outputCol="device_i", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["topic_i", "device_i", "arrival_hour"], outputCols=["topic_v", "device_v", "hour_v"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=["topic_v", "device_v", "hour_v"], outputCol="features"),
+        FeatureHasher(inputCols=["topic", "device", "arrival_hour"], categoricalCols=["arrival_hour"], numFeatures=RISK_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(df.where(~F.col("held_out")))
