@@ -86,10 +86,18 @@ def dead_letters(change_log: DataFrame) -> DataFrame:
     return out.select("change_seq", "reason", F.col("envelope").alias("raw_envelope"))
 
 
-def image_columns(image: Column) -> list[Column]:
-    """The typed columns of a gateway row image (variant object)."""
+def image_values(image: Column) -> Column:
+    """The values of a gateway row image (variant object), all found in one pass over it.
+
+    Make it a column of its own before reading it with ``image_columns``.
+    """
+    return F.try_variant_get(image, "$", "struct<" + ",".join(f"{c}:variant" for c in IMAGE_COLUMNS) + ">")
+
+
+def image_columns(values: Column) -> list[Column]:
+    """The typed columns of a gateway row image, from its ``image_values``."""
     def get(name: str) -> Column:
-        return J.field(image, name)
+        return values[name]
 
     return [
         J.as_json_integer(get("gateway_id")).alias("gateway_id"),
@@ -162,8 +170,8 @@ def row_events(change_log: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("op").isin("c", "u", "r") & after.isNotNull(), "set").when(F.col("op") == "d", "delete").when(F.col("op") == "t", "truncate")
     )
-    changes = valid_changes(change_log).withColumn("kind", kind)
-    image = changes.select(F.col("change_seq").alias("position"), F.col("captured_at").alias("at"), "kind", "key_gateway_id", F.struct(*image_columns(after)).alias("row"))
+    changes = valid_changes(change_log).withColumn("kind", kind).withColumn("values", image_values(after))
+    image = changes.select(F.col("change_seq").alias("position"), F.col("captured_at").alias("at"), "kind", "key_gateway_id", F.struct(*image_columns(F.col("values"))).alias("row"))
     gateway = F.when(F.col("kind") == "set", F.col("row.gateway_id")).when(F.col("kind") == "delete", F.col("key_gateway_id"))
     row = [F.when(F.col("kind") == "set", F.col(f"row.{c}")).alias(c) for c in IMAGE_COLUMNS if c != "gateway_id"]
     events = image.select("position", "at", "kind", gateway.alias("gateway_id"), *row)

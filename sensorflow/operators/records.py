@@ -39,13 +39,13 @@ def parse_records(df: DataFrame, text_col: str = "payload", doc_col: str = "doc"
 
 def extract_event_time(df: DataFrame, now_ms: Column, doc_col: str = "doc") -> DataFrame:
     """Read ``event_ms`` from the top-level ``timestamp``, falling back to ``now_ms``."""
-    from_payload = J.as_epoch_ms(J.field(F.col(doc_col), "timestamp"))
     return (
         df.withColumn("now_ms", now_ms)
-        .withColumn("_payload_ms", from_payload)
+        .withColumn("_timestamp", J.field(F.col(doc_col), "timestamp"))
+        .withColumn("_payload_ms", J.as_epoch_ms(F.col("_timestamp")))
         .withColumn("event_from_payload", F.col("_payload_ms").isNotNull())
         .withColumn("event_ms", F.coalesce(F.col("_payload_ms"), F.col("now_ms")))
-        .drop("_payload_ms")
+        .drop("_payload_ms", "_timestamp")
     )
 
 
@@ -70,20 +70,19 @@ def add_reading_fields(df: DataFrame, doc_col: str = "doc", fields: tuple[str, .
     ``gateway_id``: gatewayId when a JSON integer within 64 bits.
     ``payload_topic``: the payload's own topic when a JSON string.
     """
-    doc = F.col(doc_col)
     readers = {
-        "device_id": lambda: J.as_string(J.field(doc, "deviceId")),
-        "device_spelling": lambda: F.coalesce(
-            J.as_string(J.field(doc, "deviceId")), J.as_json_integer(J.field(doc, "deviceId")).cast("string")
-        ),
-        "temperature": lambda: J.as_double(J.field(doc, "temperature")),
-        "humidity": lambda: J.as_double(J.field(doc, "humidity")),
-        "gateway_id": lambda: J.as_json_integer(J.field(doc, "gatewayId")),
-        "payload_topic": lambda: J.as_string(J.field(doc, "topic")),
+        "device_id": ("deviceId", J.as_string),
+        "device_spelling": ("deviceId", lambda v: F.coalesce(J.as_string(v), J.as_json_integer(v).cast("string"))),
+        "temperature": ("temperature", J.as_double),
+        "humidity": ("humidity", J.as_double),
+        "gateway_id": ("gatewayId", J.as_json_integer),
+        "payload_topic": ("topic", J.as_string),
     }
-    for name in fields:
-        df = df.withColumn(name, readers[name]())
-    return df
+    # Each value is a column first, so that the object is searched for it once and not once per test of its type.
+    keys = {readers[name][0] for name in fields}
+    df = df.withColumns({f"_{key}": J.field(F.col(doc_col), key) for key in sorted(keys)})
+    df = df.withColumns({name: readers[name][1](F.col(f"_{readers[name][0]}")) for name in fields})
+    return df.drop(*[f"_{key}" for key in keys])
 
 
 def flagged_records(
@@ -108,6 +107,9 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     Rows repeating a key are exact copies, so any one of them stands for the
     record.  Project the columns a job needs before calling this: the shuffle
     then carries only those.
+
+    Only the key is compared.  With ``distinct``, Spark would move later filters
+    ahead of the shuffle and parse each payload again for them.
     """
     return df.dropDuplicates(key or RECORD_KEY)
 
