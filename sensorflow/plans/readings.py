@@ -15,6 +15,7 @@ from sensorflow.functions.time import HOUR_MS, day_of_ms, hour_start_of_ms, ms_t
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, RECORD_KEY, topic_records
 from sensorflow.operators.sequences import previous_value, split_by_gap
 from sensorflow.session import new_run_dir
+from sensorflow.sinks.versions import latest_version, next_version, version_path
 from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 # Event-time width of the blocks a device's history is split into.
@@ -117,10 +118,24 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
     return latest.select("device_id", "r.*")
 
 
+def merge_latest_readings(readings: DataFrame, table_dir: str) -> DataFrame:
+    """Merge readings into the stored table of each device's latest one, and return the table.
+
+    The result is a new version of the table; one writer at a time.  Merging the same
+    readings again changes no row.
+    """
+    spark = readings.sparkSession
+    known = latest_version(spark, table_dir)
+    rows = latest_per_device(readings if known is None else known.unionByName(readings.select(*known.columns)))
+    path = version_path(table_dir, next_version(spark, table_dir))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def device_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """A table of each device's latest reading, maintained as an upsert keyed by device."""
+    """A stored table of each device's latest reading, maintained as an upsert keyed by device."""
     df = timed_readings(spark, folder, ["device_id", "event_ms", "temperature", "humidity", "broker_ts"])
-    return latest_per_device(df).select(
+    return merge_latest_readings(df, new_run_dir(spark, "latest-readings")).select(
         "device_id", "event_ms", "temperature", "humidity", "topic", "topic_partition", "record_offset"
     )
 

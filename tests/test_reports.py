@@ -118,6 +118,14 @@ def test_latest_reading_of_each_device(spark, log):
     last = {d: max(g, key=lambda r: (r.event, r.now, r.topic, r.part, r.offset)) for d, g in groups([r for r in records if r.device and r.timed], lambda r: r.device).items()}
     assert got == {d: (r.event, r.temperature, r.humidity, r.offset) for d, r in last.items()}
 
+    # The same table comes from two batches, later records first, also when the second comes again.
+    columns = ["device_id", "event_ms", "temperature", "humidity", "broker_ts"]
+    rows, table = readings.timed_readings(spark, path, columns), new_run_dir(spark, "latest-readings")
+    readings.merge_latest_readings(rows.where("record_offset >= 300"), table)
+    for _ in range(2):
+        merged = readings.merge_latest_readings(rows.where("record_offset < 300"), table).collect()
+        assert {r.device_id: (r.event_ms, r.temperature, r.humidity, r.record_offset) for r in merged} == got
+
 
 def test_values_out_of_range_and_outliers(spark, log):
     path, records = log
