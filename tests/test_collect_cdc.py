@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import cdc
 from sensorflow.operators.collect import expand_message
+from sensorflow.sources.tables import read_table
 
 
 def test_expand_and_route(spark):
@@ -135,3 +136,9 @@ def test_copy_while_changing_ends_like_the_current_table(spark, data_root):
             followed = seq is not None and seq > noted[row.gateway_id % 14]
             expected.append((*row[:-1], seq if followed else None))
         assert rows_of(streams.copy_gateways_while_changing(spark, folder).collect()) == rows_of(expected)
+
+
+def test_an_envelope_is_parsed_once(spark, small_dir):
+    log = read_table(spark, small_dir, "change_log")
+    for found in (cdc.row_events(log), cdc.compared_images(log), cdc.valid_changes(log).select("operation")):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson(envelope") == 1
