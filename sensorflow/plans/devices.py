@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.time import HOUR_MS, floor_ms
-from sensorflow.operators import cdc
 from sensorflow.operators.records import DELAY_THRESHOLD_MS, topic_records
+from sensorflow.plans.capture import gateway_current_state
 from sensorflow.plans.readings import TEMPERATURE_RANGE, timed_readings
-from sensorflow.sources.tables import CHANGE_LOG, GATEWAY_SNAPSHOT, TOPIC_LOG, read_table
+from sensorflow.sources.tables import TOPIC_LOG, read_table
 
 
 def unify_device_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +47,7 @@ def sensor_calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
     hour = floor_ms(F.col("event_ms"), HOUR_MS).alias("hour_ms")
     # Summed before the join, because very many readings share a gateway.
     sums = readings.groupBy("gateway_id", hour, "device_id").agg(F.sum("temperature").alias("total"), F.count("*").alias("n"))
-    current = cdc.current_state(read_table(spark, folder, GATEWAY_SNAPSHOT), read_table(spark, folder, CHANGE_LOG))
-    sites = current.where("site_code is not null").select("gateway_id", "site_code")
+    sites = gateway_current_state(spark, folder).where("site_code is not null").select("gateway_id", "site_code")
     means = sums.join(sites, "gateway_id").groupBy("site_code", "hour_ms", "device_id").agg((F.sum("total") / F.sum("n")).alias("mean"))
     hours = means.groupBy("site_code", "hour_ms").agg(F.sum("mean").alias("all"), F.count("*").alias("devices")).where("devices > 1")
     others = (F.col("all") - F.col("mean")) / (F.col("devices") - 1)
