@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow.operators import open_types
 from sensorflow.operators.records import RECORD_KEY, topic_records
 from sensorflow.plans import loads, requests, streams
 from sensorflow.session import new_run_dir
-from sensorflow.sinks import files, relational
+from sensorflow.sinks import files, relational, search_index
 from sensorflow.sinks.once import BLOCK, unwritten
 from sensorflow.sources.tables import read_landing_files, read_table
 from sensorflow.streaming import jobs
@@ -124,3 +125,26 @@ def test_discovered_types_match_plain_python(spark, data_root):
         expected[key] = (("bigint" if whole else "double") if numbers else kind, counts[kind], len(found) - counts[kind], *limits)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in loads.load_topics_with_discovered_types(spark, folder).collect()}
     assert got == expected
+
+
+def test_other_requests_are_sent_while_one_waits():
+    now, log = [0.0], []
+
+    def send(documents):
+        now[0] += 0.01
+        log.append(documents[0][0])
+        return [0] if log.count(documents[0][0]) <= 2 else []
+
+    def sleep(seconds):
+        now[0] += seconds
+
+    requests_ = [[(str(i), "{}"), (f"{i}-other", "{}")] for i in range(100)]
+    tries = list(search_index.deliver_all(send, requests_, sleep=sleep, clock=lambda: now[0]))
+    sent = defaultdict(list)
+    for request, attempt, count, accepted in tries:
+        sent[request].append((attempt, count, len(accepted)))
+    assert sent == {i: [(1, 2, 1), (2, 1, 0), (3, 1, 1)] for i in range(100)}
+    # One after another, the waits alone would take 300 s.
+    assert now[0] < 30
+    with pytest.raises(search_index.BulkRejected):
+        list(search_index.deliver_all(lambda documents: [0], requests_, sleep=sleep, clock=lambda: now[0]))
