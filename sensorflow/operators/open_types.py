@@ -16,10 +16,17 @@ KINDS = ["boolean", "number", "string", "array", "object"]
 _WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?\z"
 
 
+def _has_kind(kind: str, found: Column) -> Column:
+    """Whether a variant of the type ``found`` is of ``kind``."""
+    if kind == "number":
+        return J.is_numeric_type(found)
+    return found.startswith(kind.upper()) if kind in ("array", "object") else found == kind.upper()
+
+
 def value_kind(value: Column) -> Column:
     """One of ``KINDS``; null for a JSON null."""
-    kind = J.json_kind(value)
-    return F.when(kind == "integer", "number").when(kind != "null", kind)
+    found = J.variant_type(value)
+    return F.coalesce(*[F.when(_has_kind(kind, found), kind) for kind in KINDS])
 
 
 def is_whole(value: Column) -> Column:
@@ -32,7 +39,8 @@ def is_whole(value: Column) -> Column:
 def field_values(objects: DataFrame, keep: list[str]) -> DataFrame:
     """A row per non-null top-level value of ``fields``, a map from name to variant: ``keep``, ``field``, ``value`` and ``kind``."""
     values = objects.select(*keep, F.explode("fields").alias("field", "value"))
-    return values.withColumn("kind", value_kind(F.col("value"))).where("kind is not null")
+    # A filter on the kind would find the kind of every value twice.
+    return values.where(J.variant_type(F.col("value")) != "VOID").withColumn("kind", value_kind(F.col("value")))
 
 
 def discovered_types(objects: DataFrame, group: str) -> DataFrame:
@@ -49,7 +57,7 @@ def discovered_types(objects: DataFrame, group: str) -> DataFrame:
 def typed_value(value: Column, kind: str, column_type: str) -> Column:
     """The value as its column holds it, null if it is of another kind; arrays and objects as JSON text."""
     as_type = {"array": "string", "object": "string"}.get(column_type, column_type)
-    return F.when(value_kind(value) == kind, F.try_variant_get(value, "$", as_type))
+    return F.when(_has_kind(kind, J.variant_type(value)), F.try_variant_get(value, "$", as_type))
 
 
 def column_names(fields: list[str]) -> list[str]:

@@ -148,3 +148,14 @@ def test_other_requests_are_sent_while_one_waits():
     assert now[0] < 30
     with pytest.raises(search_index.BulkRejected):
         list(search_index.deliver_all(lambda documents: [0], requests_, sleep=sleep, clock=lambda: now[0]))
+
+
+def test_kinds_of_values(spark):
+    texts = {"true": "boolean", "1": "number", "1.5": "number", "1e400": "number", "99999999999999999999": "number", '"1"': "string", "[1]": "array", "{}": "object", "null": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("value", F.try_parse_json("text"))
+    got = {r.text: r.kind for r in rows.where("value is not null").select("text", open_types.value_kind(F.col("value")).alias("kind")).collect()}
+    assert got == {t: k for t, k in texts.items() if t in got} and len(got) >= 8
+    fields = spark.createDataFrame([("t", '{"a":1,"b":null}')], "topic string, text string").select("topic", F.try_parse_json("text").cast("map<string,variant>").alias("fields"))
+    found = open_types.field_values(fields, ["topic"])
+    assert [tuple(r) for r in found.select("field", "kind").collect()] == [("a", "number")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("THEN number") == 1
