@@ -69,11 +69,14 @@ def sensor_state_clusters(spark: SparkSession, folder: str, k: int = 4, rounds:
     centres = centres.select("topic", pair.alias("centres")).checkpoint()
 
     def nearest() -> DataFrame:
-        def distance(c: Column, i: Column) -> Column:
+        def distance(i: int) -> Column:
+            c = F.get("centres", F.lit(i))
             apart = F.pow(c["t"] - F.col("temperature"), F.lit(2)) + F.pow(c["h"] - F.col("humidity"), F.lit(2))
-            return F.struct(apart.alias("apart"), i.alias("cluster"), c.alias("centre"))
+            # A topic may have fewer centres than asked for.
+            return F.when(c.isNotNull(), F.struct(apart.alias("apart"), F.lit(i).alias("cluster"), c.alias("centre")))
 
-        found = readings.join(centres, "topic").withColumn("near", F.array_min(F.transform("centres", distance)))
+        # One expression per centre is compiled; a function over the array would be interpreted for every reading.
+        found = readings.join(centres, "topic").withColumn("near", F.least(*map(distance, range(k))) if k > 1 else distance(0))
         return found.select(*readings.columns, "near.cluster", "near.centre")
 
     for _ in range(rounds):

@@ -92,3 +92,8 @@ def test_every_reading_gets_a_cluster(spark, folder):
     got = {(r.topic, r.record_offset): r for r in models.sensor_state_clusters(spark, folder(rows), k=2).collect()}
     assert len(got) == 9 and got["out of range", 0].center_temperature == 900
     assert all(got["t", i].center_temperature == 10.0 + 20 * (i % 2) for i in range(8))
+
+
+def test_no_function_is_interpreted_for_each_reading_and_centre(spark, small_dir):
+    labelled = models.sensor_state_clusters(spark, small_dir, rounds=1)
+    assert "lambda" not in labelled._jdf.queryExecution().optimizedPlan().toString()
