@@ -150,6 +150,17 @@ def test_other_requests_are_sent_while_one_waits():
         list(search_index.deliver_all(lambda documents: [0], requests_, sleep=sleep, clock=lambda: now[0]))
 
 
+def test_lines_are_shuffled_once_to_get_their_keys(spark, tmp_path):
+    lines = [(f'{{"a":{i % 3}}}', f"2026-05-01--0{i % 2}") for i in range(60)]
+    back = spark.createDataFrame(lines, "line string, bucket string").write.parquet(str(tmp_path / "back"))
+    back = spark.read.parquet(str(tmp_path / "back"))
+    written = spark.createDataFrame([("t", 0, i, *line) for i, line in enumerate(lines)] * 2, "topic string, topic_partition int, record_offset long, line string, bucket string")
+    keyed = loads.with_keys(back, written)
+    assert sorted((r.record_offset, r.line, r.bucket) for r in keyed.collect()) == [(i, *line) for i, line in enumerate(lines)]
+    plan = keyed._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Window" in step and "line#" in step.replace("_line#", "")]
+
+
 def test_kinds_of_values(spark):
     texts = {"true": "boolean", "1": "number", "1.5": "number", "1e400": "number", "99999999999999999999": "number", '"1"': "string", "[1]": "array", "{}": "object", "null": None}
     rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("value", F.try_parse_json("text"))
