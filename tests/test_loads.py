@@ -161,6 +161,20 @@ def test_lines_are_shuffled_once_to_get_their_keys(spark, tmp_path):
     assert not [step for step in plan.splitlines() if "Window" in step and "line#" in step.replace("_line#", "")]
 
 
+def test_equal_lines_get_their_keys_in_few_shuffles(spark, tmp_path):
+    # One line is shared by most rows, and one was read back more often than it was written.
+    lines = [("common" if i % 4 else f"own {i}", f"2026-05-01--0{i % 2}") for i in range(400)]
+    spark.createDataFrame([*lines, ("own 0", "2026-05-01--00")], "line string, bucket string").write.parquet(str(tmp_path / "back"))
+    back = spark.read.parquet(str(tmp_path / "back"))
+    records = [("t", i % 3, i, *line) for i, line in enumerate(lines)]
+    written = spark.createDataFrame(records * 2, "topic string, topic_partition int, record_offset long, line string, bucket string")
+    for crowd in (loads.CROWD, 50):
+        got = Counter((r.topic, r.topic_partition, r.record_offset, r.line, r.bucket) for r in loads.with_keys(back, written, crowd).collect())
+        assert got == Counter([*records, (None, None, None, "own 0", "2026-05-01--00")])
+    plan = loads.with_keys(back, written)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
 def test_kinds_of_values(spark):
     texts = {"true": "boolean", "1": "number", "1.5": "number", "1e400": "number", "99999999999999999999": "number", '"1"': "string", "[1]": "array", "{}": "object", "null": None}
     rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("value", F.try_parse_json("text"))
