@@ -83,6 +83,16 @@ def test_batches_that_come_again_add_no_rows(spark, small_dir):
     assert Counter(map(tuple, back.select(*rows.columns).collect())) == Counter(map(tuple, rows.collect()))
 
 
+def test_embedded_database_opens_below_a_file_uri(spark, tmp_path):
+    rows = spark.createDataFrame([("a" * 64, "one", 1)], "record_id string not null, load_name string, n int")
+    for i, root in enumerate((str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}")):
+        url = relational.embedded_url(f"{root}/db{i}")
+        relational.create_table(rows, url, "readings")
+        relational.merge_rows(rows, url, "readings", "readings_new")
+        assert [tuple(r) for r in relational.read_table(spark, url, "readings", "one").collect()] == [("a" * 64, "one", 1)]
+        assert (tmp_path / f"db{i}").is_dir()
+
+
 def test_streamed_totals_equal_one_pass(spark, small_dir):
     once = loads.index_documents(read_table(spark, small_dir, "topic_log").dropDuplicates(RECORD_KEY), "i", 0)
     per_minute = streams.stream_delayed_counts_per_minute(spark, small_dir)
