@@ -1,7 +1,9 @@
 """Once-only delivery, loads side by side, and the tables and files they leave."""
 
+import datetime as dt
 import json
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -185,6 +187,22 @@ def test_equal_lines_get_their_keys_in_few_shuffles(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
+def test_documents_of_the_index_are_shuffled_once_to_get_their_keys(spark, tmp_path):
+    topic, at = loads.DEFAULT_TOPIC, dt.datetime(2026, 5, 1)
+    # Made-up payloads: two differ only in the time that the index replaces, one is broken.
+    texts = ['{"a":1,"timestamp":1}', '{"a":1,"timestamp":2}', '{"a":2}', "{broken", None]
+    records = [(topic, 0, i, at, None, text) for i, text in enumerate(texts)]
+    odd = [(topic, None, 9, at, None, '{"a":3}'), (topic, 0, None, at, None, '{"a":4}'), ("other", 0, 0, at, None, '{"a":1}')]
+    schema = "topic string, topic_partition int, record_offset long, broker_ts timestamp, msg_key string, payload string"
+    spark.createDataFrame([*records, *records[:2], *odd], schema).write.parquet(str(tmp_path / "topic_log.parquet"))
+    loaded = loads.load_topic_to_search_index(spark, str(tmp_path))
+    got = Counter((r.topic, r.topic_partition, r.record_offset, json.loads(r.doc).get("a")) for r in loaded.collect())
+    # A document without an offset is there, but has no key to find it by.
+    assert got == Counter([(topic, 0, i, a) for i, a in enumerate([1, 1, 2, None, None])] + [(topic, None, 9, 3), (None, None, None, 4)])
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if re.search(r"(Window|Aggregate|RepartitionByExpression).*\bdoc#", step)]
+
+
 def test_kinds_of_values(spark):
     texts = {"true": "boolean", "1": "number", "1.5": "number", "1e400": "number", "99999999999999999999": "number", '"1"': "string", "[1]": "array", "{}": "object", "null": None}
     rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("value", F.try_parse_json("text"))
