@@ -187,6 +187,28 @@ def test_equal_lines_get_their_keys_in_few_shuffles(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning") <= 3
 
 
+def test_small_files_are_not_read_to_find_crowded_lines(spark, tmp_path):
+    lines = [("common" if i % 4 else f"own {i}", "2026-05-01--00") for i in range(200)]
+    spark.createDataFrame(lines, "value string, bucket string").coalesce(1).write.partitionBy("bucket").text(str(tmp_path / "run"))
+    written = spark.createDataFrame([("t", 0, i, *line) for i, line in enumerate(lines)], "topic string, topic_partition int, record_offset long, line string, bucket string")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(line):
+        reads.add(1)
+        return line
+
+    def keyed(crowd):
+        back = files.read_json_load(spark, str(tmp_path / "run")).withColumn("line", read("line"))
+        return sorted((r.record_offset, r.line) for r in loads.with_keys(back, written, crowd).collect())
+
+    expected = [(i, line) for i, (line, _) in enumerate(lines)]
+    # Once for the texts, once for their digests.
+    assert keyed(loads.CROWD) == expected and reads.value == 2 * len(lines)
+    # This file is large enough for a crowd of 50.
+    assert keyed(50) == expected and reads.value > 4 * len(lines)
+
+
 def test_documents_of_the_index_are_shuffled_once_to_get_their_keys(spark, tmp_path):
     topic, at = loads.DEFAULT_TOPIC, dt.datetime(2026, 5, 1)
     # Made-up payloads: two differ only in the time that the index replaces, one is broken.
